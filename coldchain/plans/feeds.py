@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from coldchain import config
 from coldchain.operators import clean, promotions
 from coldchain.plans.context import context
+from coldchain.plans.reference_sql import INVENTORY_CTE, SALES_CTE, WEATHER_CTE, tenure_bin_sql
 from coldchain.sources.files import write_daily_chunks
 from coldchain.sources.lake import overwrite_counting, publish_tables, write_and_read
 from coldchain.sources.tables import read_table
@@ -106,3 +107,56 @@ def publish_raw_tables(spark: SparkSession, source_dir: str, store: str | None =
     tables = {name: ctx.feed_if_present(name)
               for name in (config.SALES, config.WEATHER, config.PROMOTIONS)}
     return publish_tables(spark, tables, ctx.path("lake"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect over the raw feeds) stating what each job returns.
+
+_WITH = "WITH " + ",".join([SALES_CTE, INVENTORY_CTE, WEATHER_CTE]) + "\n"
+
+PERISHABLE_SALES_SQL = _WITH + "SELECT * FROM sales"
+
+INVENTORY_ROWS_PER_DAY_SQL = _WITH + "SELECT date AS chunk_date, count(*) AS rows FROM inventory GROUP BY date"
+
+CLEAN_WEATHER_SQL = _WITH + "SELECT * FROM weather"
+
+COMBINED_WEATHER_SQL = """
+SELECT date, meantemp, humidity, wind_speed, meanpressure FROM weather_readings
+WHERE source_file = 'weather_train.csv'
+UNION ALL
+SELECT date, meantemp, humidity, wind_speed, meanpressure FROM weather_readings
+WHERE source_file = 'weather_test.csv'"""
+
+_BINNED = f"""
+WITH p AS (SELECT * FROM card_promotions WHERE card_tenure IS NOT NULL),
+r AS (SELECT min(card_tenure) AS lo, max(card_tenure) AS hi FROM p),
+binned AS (SELECT p.*, ({tenure_bin_sql()})::INT AS synthetic_week FROM p, r)
+"""
+
+PROMOTIONS_BY_TENURE_BIN_SQL = _BINNED + """
+SELECT synthetic_week, coalesce(sum(resp), 0)::BIGINT AS resp,
+       coalesce(sum(num_promoted), 0)::BIGINT AS num_promoted, avg(avg_bal) AS avg_bal
+FROM binned GROUP BY synthetic_week"""
+
+PROMOTION_RESPONSE_BY_GROUP_SQL = _BINNED + """
+SELECT geo_group, synthetic_week, count(*) AS holders, count(*) FILTER (WHERE resp = 1) AS responders,
+       count(*) FILTER (WHERE resp = 1) / count(*) AS response_rate
+FROM binned GROUP BY geo_group, synthetic_week"""
+
+LOAD_COUNTS_SQL = _WITH.rstrip() + "," + _BINNED.replace("WITH ", "", 1) + """
+SELECT (SELECT count(*) FROM sales) AS sales_rows,
+       (SELECT count(*) FROM inventory) AS inventory_rows,
+       (SELECT count(DISTINCT date) FROM inventory) AS inventory_days,
+       (SELECT count(*) FROM weather) AS weather_rows,
+       (SELECT count(DISTINCT synthetic_week) FROM binned) AS promotion_bins"""
+
+PREPROCESS_FEEDS_SQL = _WITH.rstrip() + "," + _BINNED.replace("WITH ", "", 1) + """
+SELECT 'sales' AS output, (SELECT count(*) FROM sales) AS row_count, NULL::BIGINT AS chunk_count
+UNION ALL SELECT 'inventory', (SELECT count(*) FROM inventory), (SELECT count(DISTINCT date) FROM inventory)
+UNION ALL SELECT 'weather', (SELECT count(*) FROM weather), NULL
+UNION ALL SELECT 'promotions', (SELECT count(DISTINCT synthetic_week) FROM binned), NULL"""
+
+PUBLISHED_TABLES_SQL = """
+SELECT 'grocery_sales' AS table_name, true AS published, (SELECT count(*) FROM grocery_sales) AS row_count
+UNION ALL SELECT 'weather_readings', true, (SELECT count(*) FROM weather_readings)
+UNION ALL SELECT 'card_promotions', true, (SELECT count(*) FROM card_promotions)"""
