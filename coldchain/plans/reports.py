@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coldchain.operators import clean
 from coldchain.operators import inventory as inv
+from coldchain.operators.ordering import position_aligned_pairs, rank_aligned_fact, with_row_id
 from coldchain.plans.context import context
 from coldchain.plans.reference_sql import PERISHABLE_LIST, iso_date, mdy_date
 from coldchain.sources.lake import merge_latest_by_key
@@ -191,3 +193,40 @@ DROP_ARRIVAL_LAG_SQL = f"""
 SELECT file_name, {_FILE_DAY} AS file_day, count(*) AS deliveries, min(landed_at) AS first_landed_at,
        date_diff('microsecond', CAST({_FILE_DAY} AS TIMESTAMP), min(landed_at)) / 3.6e9 AS lag_hours
 FROM inventory_drops GROUP BY file_name"""
+
+
+def global_row_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every inventory row numbered 1..N in one global order: date, then every
+    other column in table order, ascending, nulls first."""
+    inventory = context(spark, source_dir).inventory()
+    return with_row_id(inventory, inventory.columns)
+
+
+def rank_aligned_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fallback fact for feeds without usable product ids: perishable sales,
+    inventory and filled weather paired by their rank on each table's first
+    column."""
+    ctx = context(spark, source_dir)
+    return rank_aligned_fact(clean.perishable_sales(ctx.sales()),
+                             clean.perishable_inventory(ctx.inventory()),
+                             clean.clean_weather(ctx.weather()))
+
+
+def position_aligned_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Perishable sales and inventory rows paired by position (sales in receipt
+    order, inventory in chunk order), cut to the shorter side."""
+    ctx = context(spark, source_dir)
+    sales = clean.perishable_sales(ctx.sales())
+    inventory = clean.perishable_inventory(ctx.inventory())
+    return position_aligned_pairs(sales, inventory,
+                                  ["date_received"] + [c for c in sales.columns if c != "date_received"],
+                                  ["file_name"] + [c for c in inventory.columns if c != "file_name"])
+
+
+_INVENTORY_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in (
+    "date", "store_id", "product_id", "category", "region", "inventory_level", "units_sold",
+    "units_ordered", "demand_forecast", "price", "discount", "weather_condition",
+    "holiday_promotion", "competitor_pricing", "seasonality", "file_name"))
+
+GLOBAL_ROW_NUMBERS_SQL = f"""
+SELECT row_number() OVER (ORDER BY {_INVENTORY_ORDER}) AS row_id, * FROM store_inventory"""
