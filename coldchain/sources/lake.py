@@ -8,7 +8,7 @@ an overwrite must never target a path the same plan is still reading.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldchain.session import ensure_checkpoint_dir
@@ -42,11 +42,10 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def overwrite_counting(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> int:
-    """Overwrite ``path`` and return the number of rows written, observed during
-    the write itself rather than by a second scan."""
-    obs = Observation()
-    overwrite_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, fmt, partition_by)
-    return int(obs.get["rows"])
+    """Overwrite ``path`` and return the number of rows written, counted on the
+    stored table (for Parquet the count comes from file footers)."""
+    overwrite_table(df, path, fmt, partition_by)
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(path).count()
 
 
 def write_and_read(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet",
@@ -104,8 +103,7 @@ def publish_tables(spark: SparkSession, tables: dict, root: str, fmt: str = "par
 
     ``tables`` maps a name to a DataFrame or to None for a missing feed, which
     is reported and skipped. Returns one row per name: ``table_name``,
-    ``published`` and ``row_count`` (rows written, null when skipped), observed
-    during the write.
+    ``published`` and ``row_count`` (rows written, null when skipped).
     """
     rows = []
     for name, df in tables.items():
