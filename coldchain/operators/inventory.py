@@ -41,12 +41,12 @@ def product_sell_through(inventory: DataFrame) -> DataFrame:
         F.col("inventory_level") != 0, F.col("units_sold") / F.col("inventory_level")).cast("double"))
 
 
-def forecast_error_by_product(inventory: DataFrame) -> DataFrame:
-    """Per product: mean absolute error and bias of the store demand forecast
-    against units sold, over readings where both are known."""
+def forecast_error_by_product(inventory: DataFrame, by: str = "product_id") -> DataFrame:
+    """Per product (or per ``by``): mean absolute error and bias of the store
+    demand forecast against units sold, over readings where both are known."""
     kept = inventory.where(F.col("units_sold").isNotNull() & F.col("demand_forecast").isNotNull())
     err = F.col("demand_forecast") - F.col("units_sold")
-    return kept.groupBy("product_id").agg(
+    return kept.groupBy(by).agg(
         F.count(F.lit(1)).alias("readings"),
         F.avg(F.abs(err)).alias("mean_abs_error"),
         F.avg(err).alias("bias"),

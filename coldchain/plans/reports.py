@@ -28,6 +28,12 @@ def forecast_error_by_product(spark: SparkSession, source_dir: str) -> DataFrame
     return inv.forecast_error_by_product(context(spark, source_dir).inventory())
 
 
+def forecast_error_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast error and bias per store, to find stores whose demand forecasts
+    drift."""
+    return inv.forecast_error_by_product(context(spark, source_dir).inventory(), by="store_id")
+
+
 def late_inventory_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return inv.late_inventory_rows(context(spark, source_dir).inventory())
 
@@ -114,6 +120,8 @@ SELECT product_id, count(*) AS readings, avg(abs(demand_forecast - units_sold))
 FROM store_inventory WHERE units_sold IS NOT NULL AND demand_forecast IS NOT NULL
 GROUP BY product_id"""
 
+FORECAST_ERROR_BY_STORE_SQL = FORECAST_ERROR_SQL.replace("product_id", "store_id")
+
 LATE_INVENTORY_ROWS_SQL = f"""
 WITH t AS (SELECT file_name, {_INV_DATE} AS d, {_FILE_DAY} AS file_day FROM store_inventory)
 SELECT file_name, any_value(file_day) AS file_day, count(*) AS rows,

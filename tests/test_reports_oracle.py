@@ -19,6 +19,7 @@ CASES = [
     ("store_daily", lambda s, d, st: reports.store_daily_units(s, d), reports.STORE_DAILY_UNITS_SQL),
     ("sell_through", lambda s, d, st: reports.product_sell_through(s, d), reports.PRODUCT_SELL_THROUGH_SQL),
     ("forecast_error", lambda s, d, st: reports.forecast_error_by_product(s, d), reports.FORECAST_ERROR_SQL),
+    ("store_forecast_error", lambda s, d, st: reports.forecast_error_by_store(s, d), reports.FORECAST_ERROR_BY_STORE_SQL),
     ("late_rows", lambda s, d, st: reports.late_inventory_rows(s, d), reports.LATE_INVENTORY_ROWS_SQL),
     ("conflicts", lambda s, d, st: reports.conflicting_inventory_readings(s, d), reports.CONFLICTING_READINGS_SQL),
     ("current_stock", lambda s, d, st: reports.current_store_stock(s, d, st), reports.CURRENT_STORE_STOCK_SQL),
