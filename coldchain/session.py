@@ -31,20 +31,15 @@ def build_session(master: str | None = None, app_name: str = "coldchain",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder for checkpoints, stream state and stored tables.
 
-    Read from ``spark.checkpoint.dir``, falling back to a directory set with
-    ``SparkContext.setCheckpointDir``. Jobs keep stream checkpoints and stored
-    tables below it unless given another location, so it must be storage every
-    executor can reach.
+    It is the one the cluster names in ``spark.checkpoint.dir`` or that was given to
+    ``SparkContext.setCheckpointDir``; where neither is set, a folder in the
+    warehouse, which all executors can reach as well.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "No checkpoint folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to shared storage, or pass store=")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     return root.rstrip("/")
 
 
