@@ -1,7 +1,7 @@
 """Exact Jaccard join of documents on word shingles, by relations between sets.
 
 * Documents with the same shingle set are one set from the start.
-* Each set enters its rarest shingles, as many as any partner must share one of,
+* Each set enters its rarest shingles, as many as any partner must share three of,
   into an index. A posting knows its position and its set's size; two postings whose
   positions leave too few shingles for the needed overlap are skipped.
 * In each list the set with the foremost posting leads. Every set is compared with
@@ -24,6 +24,7 @@ from coldchain.llm.texts import hashed_words, read_documents, shingles, utf8_tex
 from coldchain.session import ensure_checkpoint_dir
 
 SLOTS = 1 << 18  # counters that tell frequent from rare shingles
+SHARED = 3  # index entries that two linked sets have in common, if they are large enough
 
 
 def _slots(found: np.ndarray) -> np.ndarray:
@@ -59,8 +60,9 @@ def _shingle_sets(docs: DataFrame, words: int, percent: int, tally: np.ndarray)
                 n = len(found)
                 sizes.append(n)
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()))
-                # A partner shares at least percent % of this set, so one of these.
-                order = np.argsort(tally[_slots(found)], kind="stable")[:n - -(-percent * n // 100) + 1]
+                # A partner shares at least percent % of this set, so SHARED of these.
+                needed = -(-percent * n // 100)
+                order = np.argsort(tally[_slots(found)], kind="stable")[:n - needed + min(SHARED, needed)]
                 rarest.append(found[order].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
@@ -129,14 +131,17 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
 
     # Overlap needed by two sets, and what their positions in a list leave of it.
     def may_link(one, other):
-        left = F.least(one["size"] - one["place"], other["size"] - other["place"])
+        left = F.least(one["size"] - one["place"], other["size"] - other["place"]) + SHARED - 1
         return left * (100 + percent) >= (one["size"] + other["size"]) * percent
 
+    def enough(size):
+        return F.col("count") >= F.least(F.lit(SHARED), F.ceil(size * percent / 100))
+
     own = {c: F.col(c) for c in ("size", "place")}
     led = (index.where((F.col("id") != F.col("lead.id")) & may_link(own, F.col("lead")))
-           .groupBy("id", F.col("lead.id").alias("leader")).count()
-           .groupBy("id").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("leader")))
-    members = index.select(F.col("id").alias("doc_id")).distinct()
+           .groupBy("id", F.col("lead.id").alias("leader")).agg(F.count("*").alias("count"), F.min(F.least("size", "lead.size")).alias("size"))
+           .where(enough(F.col("size"))).groupBy("id").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("leader")))
+    members = index.groupBy(F.col("id").alias("doc_id"), "size").count().where(enough(F.col("size"))).select("doc_id")
     whole = _whole_sets(docs.join(members, "doc_id", "left_semi"), words).checkpoint()
     linked = F.expr(f"100 * (joint - differing) >= {percent} * joint")
     answers = _compare(led.select(F.col("leader").alias("a"), F.col("id").alias("b")), whole).checkpoint()
@@ -145,7 +150,7 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
 
     # Pairs in one list that are not connected yet, with what their leaders tell.
     known = answers.groupBy("b").agg(F.min_by(F.struct("a", "differing"), "differing").alias("near"))
-    placed = (index.drop("lead").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    placed = (index.drop("lead").join(members.withColumnRenamed("doc_id", "id"), "id", "left_semi").join(groups.withColumnRenamed("node", "id"), "id", "left")
               .join(known.withColumnRenamed("b", "id"), "id", "left")
               .withColumn("component", F.coalesce("component", "id"))
               .withColumn("near", F.coalesce("near", F.struct(F.col("id").alias("a"), F.lit(0).cast("long").alias("differing")))))
@@ -158,7 +163,9 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     pairs = (one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.id") < F.col("other.id"))
                       & (F.col("one.component") != F.col("other.component")) & may_link(side["one"], side["other"])
                       & ((F.col("one.near.a") != F.col("other.near.a")) | near_enough))
-             .select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).distinct())
+             .groupBy(F.col("one.id").alias("a"), F.col("other.id").alias("b"))
+             .agg(F.count("*").alias("count"), F.min(F.least("one.size", "other.size")).alias("size"))
+             .where(enough(F.col("size"))).select("a", "b"))
     more_links = _compare(pairs, whole).where(linked).select("a", "b")
     links = first_links.unionAll(more_links)
 
