@@ -56,14 +56,14 @@ def inventory_units(inventory: DataFrame) -> DataFrame:
 
 
 def fact_inventory(sales_weather: DataFrame, inventory: DataFrame,
-                   max_hot_keys: int = 1000) -> DataFrame:
+                   max_hot_keys: int = 1000, also: tuple = ()) -> DataFrame:
     """One fact row per (sales-weather row, inventory row) of equal product_id.
 
     The inventory side is the large one; its hot products are salted
-    (``salted_join``)."""
+    (``salted_join``). Columns of the receipts named in ``also`` are kept."""
     inv = inventory_units(inventory)
     joined = salted_join(inv, sales_weather, "product_id", "inner", max_hot_keys)
-    cols = [c for c in FACT_COLUMNS if c in joined.columns]
+    cols = [c for c in (*FACT_COLUMNS, *also) if c in joined.columns]
     return joined.select(*cols)
 
 

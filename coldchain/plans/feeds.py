@@ -16,7 +16,6 @@ from coldchain.plans.context import context
 from coldchain.plans.reference_sql import INVENTORY_CTE, SALES_CTE, WEATHER_CTE, tenure_bin_sql
 from coldchain.sources.files import write_daily_chunks
 from coldchain.sources.lake import overwrite_counting, publish_tables, write_and_read
-from coldchain.sources.tables import read_table
 
 
 def perishable_sales(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
@@ -30,7 +29,8 @@ def _write_inventory_chunks(ctx) -> DataFrame:
     chunks = clean.perishable_inventory(ctx.inventory())
     path = ctx.path("inventory_chunks")
     write_daily_chunks(chunks, path, by="date")
-    return read_table(ctx.spark, path)
+    # With its schema, a table without any day reads as empty.
+    return ctx.spark.read.schema(chunks.schema).parquet(path)
 
 
 def daily_inventory_chunks(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from coldchain.plans.context import JobContext, context
 from coldchain.plans.reference_sql import REORDERS_CTE, STAR_WITH
 from coldchain.sources.files import write_csv
 from coldchain.sources.lake import replace_table, write_and_read
-from coldchain.sources.tables import read_table
+from coldchain.sources.tables import read_table, read_table_if_present
 
 
 class StarInputs:
@@ -107,19 +107,33 @@ def refresh_alerts(spark: SparkSession, source_dir: str, store: str | None = Non
 
 def validate_fact(spark: SparkSession, source_dir: str, store: str | None = None,
                   raise_on_failure: bool = False) -> DataFrame:
-    """Quality report of the fact, stored as ``quality_report``. With
-    ``raise_on_failure`` a failed gate raises ``QualityCheckFailed``."""
+    """Quality report of the stored fact (``fact_inventory``, built first if there is
+    none), stored as ``quality_report``. With ``raise_on_failure`` a failed gate raises
+    ``QualityCheckFailed``."""
     ctx = context(spark, source_dir, store)
-    weighted = StarInputs(ctx).weighted()
-    agg = weighted.agg(
-        F.coalesce(F.sum("inv_rows"), F.lit(0)).alias("n"),
-        F.coalesce(F.sum(F.when(F.col("stock_quantity").isNull(), F.col("inv_rows"))), F.lit(0))
-        .alias("bad"))
-    report = write_and_read(spark, quality.report_from_counts(agg, True), ctx.path("quality_report"))
+    fact = read_table_if_present(spark, ctx.path("fact_inventory"))
+    if fact is None:
+        fact = build_star_schema(spark, source_dir, store)
+    report = write_and_read(spark, quality.validate_fact(fact), ctx.path("quality_report"))
     quality.enforce(report, raise_on_failure)
     return report
 
 
+def reorder_cost_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reorder units and their cost (units weighted by mean temperature) per sales
+    category, over products with an optimal reorder; others are counted as uncosted.
+    A product of several categories belongs to the first by code point."""
+    inputs = StarInputs(context(spark, source_dir))
+    categories = inputs.weighted().groupBy("product_id").agg(F.min("category").alias("category"))
+    optimal = F.col("reorder_status") == "optimal"
+    cost = F.when(optimal, F.col("recommended_reorder") * F.col("mean_temp"))
+    return _reorders(inputs).join(categories, "product_id").groupBy("category").agg(
+        F.count("*").alias("products"),
+        F.coalesce(F.sum("recommended_reorder"), F.lit(0)).cast("bigint").alias("reorder_units"),
+        F.coalesce(F.sum(cost), F.lit(0.0)).cast("double").alias("reorder_cost"),
+        F.count_if(~optimal).alias("uncosted_products"))
+
+
 def category_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per sales category: fact rows by risk level, alert rows and products."""
     w = StarInputs(context(spark, source_dir)).weighted()
@@ -170,8 +184,10 @@ def inventory_dashboard_view(spark: SparkSession, source_dir: str,
     levels = list(levels)
     sw = inputs.sales_weather.where(F.col("predicted_waste_risk").isin(levels)) if levels \
         else inputs.sales_weather.limit(0)
-    fact = star.fact_inventory(sw, inputs.inventory)
-    return views.inventory_view(fact, inputs.dim_products(), levels)
+    # Receipts get their names before each meets all inventory rows of its product.
+    named = views.with_product_names(sw, inputs.dim_products())
+    return star.fact_inventory(named, inputs.inventory, also=("product_name",)).select(
+        "product_name", "stock_quantity", "units_sold", "predicted_waste_risk")
 
 
 def inventory_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -199,7 +215,9 @@ def reorder_chart_data(spark: SparkSession, source_dir: str) -> DataFrame:
 def alerts_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Alerts named by product."""
     inputs = StarInputs(context(spark, source_dir))
-    return views.alerts_view(inputs.alerts(), inputs.dim_products())
+    named = views.with_product_names(star.low_stock_alerts(inputs.sales_weather), inputs.dim_products())
+    return star.fact_inventory(named, inputs.inventory, also=("product_name",)).select(
+        "product_name", "stock_quantity", "predicted_waste_risk")
 
 
 def blank_null_fact_export(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,20 +24,23 @@ def read_chunks(spark: SparkSession, folder: str, pattern: str,
 
     Headers are checked against the schema (``enforceSchema=False``) so files
     whose columns differ fail instead of being read by position. When nothing
-    matches: an error if ``required``, else an empty frame of ``schema``.
+    matches: FileNotFoundError if ``required``, else an empty frame of ``schema``
+    (None without one). Any other failure is raised.
     """
     reader = (spark.read.option("header", True).option("enforceSchema", False)
               .option("pathGlobFilter", pattern))
     if schema is not None:
         reader = reader.schema(schema)
     try:
-        return reader.csv(folder)
-    except Exception:
-        if required:
+        found = reader.csv(folder)
+        if found.inputFiles():
+            return found
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-        if schema is None:
-            return None
-        return spark.createDataFrame([], schema)
+    if required:
+        raise FileNotFoundError(f"no file in {folder} matches {pattern}")
+    return None if schema is None else spark.createDataFrame([], schema)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -55,9 +55,10 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, fmt: str = "pa
     return read_table(spark, path, fmt)
 
 
-def merge_replace_by_key(spark: SparkSession, updates: DataFrame, path: str, key: str) -> DataFrame:
-    """Upsert by a group key: every key present in ``updates`` has all its rows
-    replaced by the new ones; other keys keep their rows.
+def merge_replace_by_key(spark: SparkSession, updates: DataFrame, path: str, key: str,
+                         replaced: DataFrame) -> DataFrame:
+    """Upsert by a group key: every key in ``replaced`` has all its rows replaced by
+    those in ``updates``, if any; other keys keep their rows.
 
     Used for the fact store keyed by source bundle, so a refetched bundle
     replaces rather than appends. Returns the stored table.
@@ -65,7 +66,7 @@ def merge_replace_by_key(spark: SparkSession, updates: DataFrame, path: str, key
     current = read_table_if_present(spark, path)
     if current is None:
         return write_and_read(spark, updates, path)
-    kept = current.join(updates.select(key).distinct(), key, "left_anti")
+    kept = current.join(replaced.select(key).distinct(), key, "left_anti")
     merged = kept.unionByName(updates.select(*current.columns))
     ensure_checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)

@@ -25,8 +25,6 @@ from coldchain.functions.dates import ISO_PATTERN, parse_iso_date
 
 DROP_SCHEMA = "file_name string, landed_at timestamp_ntz, body string"
 CHUNK_PREFIX = "inventory_chunk_"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 LINE_COLUMNS = ("file_name", "line_number") + config.CHUNK_COLUMNS
 QUARANTINE_SCHEMA = "file_name string, line_number int, line string, reason string"
@@ -35,65 +33,55 @@ QUARANTINE_SCHEMA = "file_name string, line_number int, line string, reason stri
 def read_drop_stream(spark: SparkSession, landing_dir: str,
                      pattern: str = "inventory_drops*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of drop records from the Parquet files in ``landing_dir`` whose
-    names match ``pattern``."""
-    reader = spark.readStream.schema(DROP_SCHEMA).option("pathGlobFilter", pattern)
+    """Stream of drop records from the entries of ``landing_dir`` whose names match
+    ``pattern``: Parquet files, or table folders with all their part files."""
+    reader = spark.readStream.schema(DROP_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.parquet(f"{landing_dir.rstrip('/')}/{pattern}")
 
 
 def first_deliveries(drops: DataFrame) -> DataFrame:
-    """Chunk files only (name starts with ``inventory_chunk_``), each once."""
-    return drops.where(F.col("file_name").startswith(CHUNK_PREFIX)).dropDuplicates(["file_name"])
+    """Each landed file once, whatever its name."""
+    return drops.dropDuplicates(["file_name"])
 
 
 def chunk_events(drops: DataFrame) -> DataFrame:
-    """One event per chunk file: ``file`` and ``data`` (the body as delivered)."""
-    return first_deliveries(drops).select(F.col("file_name").alias("file"), F.col("body").alias("data"))
-
-
-def _header_names(body: Column) -> Column:
-    first = F.regexp_replace(F.element_at(F.split(body, "\n"), 1), "\r$", "")
-    return F.transform(F.split(first, ",", -1), lambda h: F.regexp_replace(h, "_", " "))
+    """One event per chunk file (name starts with ``inventory_chunk_``): ``file`` and
+    ``data`` (the body as delivered)."""
+    chunks = drops.where(F.col("file_name").startswith(CHUNK_PREFIX))
+    return first_deliveries(chunks).select(F.col("file_name").alias("file"), F.col("body").alias("data"))
 
 
 def split_lines(drops: DataFrame) -> DataFrame:
     """One row per non-empty line after the header: ``file_name``,
-    ``line_number`` (the header is line 1), ``line`` (trailing CR dropped),
-    ``fields`` and the file's normalised ``header``."""
+    ``line_number`` (the header is line 1), ``line`` (trailing CR dropped) and
+    ``fields``."""
     exploded = drops.select(
-        "file_name", _header_names(F.col("body")).alias("header"),
-        F.posexplode(F.split(F.col("body"), "\n")).alias("_pos", "_raw"))
+        "file_name", F.posexplode(F.split(F.col("body"), "\n")).alias("_pos", "_raw"))
     lines = exploded.select(
-        "file_name", "header",
+        "file_name",
         (F.col("_pos") + 1).cast("int").alias("line_number"),
         F.regexp_replace("_raw", "\r$", "").alias("line"))
     return (lines.where((F.col("line_number") > 1) & (F.col("line") != ""))
             .withColumn("fields", F.split("line", ",", -1)))
 
 
-def _field(name: str) -> Column:
-    """The field under header ``name`` (position looked up in the file's header)."""
-    idx = F.array_position(F.col("header"), F.lit(name))
-    return F.when(idx > 0, F.try_element_at(F.col("fields"), idx.cast("int")))
-
-
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Validate and type split lines. Adds ``reason`` (null when valid) and the
-    typed chunk columns, mapped by header name."""
-    raw = {col: _field(head) for head, col in zip(config.CHUNK_HEADER, config.CHUNK_COLUMNS)}
+    typed chunk columns, which are the fields in header order.
+
+    A line is valid with the right number of fields, an ISO day, and numeric fields
+    that are empty or parse; a number too large for its type does not parse."""
+    raw = {col: F.try_element_at(F.col("fields"), F.lit(i)) for i, col in enumerate(config.CHUNK_COLUMNS, 1)}
     checks = [
         (F.size("fields") != len(config.CHUNK_COLUMNS), "field_count"),
-        (F.size(F.array_intersect(F.col("header"), F.array(*[F.lit(h) for h in config.CHUNK_HEADER])))
-         != len(config.CHUNK_HEADER), "header"),
         (~F.coalesce(raw["date"].rlike(ISO_PATTERN), F.lit(False))
          | parse_iso_date(raw["date"]).isNull(), "date"),
     ]
-    for col in config.CHUNK_INTEGER_COLUMNS:
-        checks.append((~((raw[col] == "") | raw[col].rlike(INTEGER_PATTERN)), f"not_integer:{col}"))
-    for col in config.CHUNK_DECIMAL_COLUMNS:
-        checks.append((~((raw[col] == "") | raw[col].rlike(DECIMAL_PATTERN)), f"not_decimal:{col}"))
+    for columns, kind, label in ((config.CHUNK_INTEGER_COLUMNS, "bigint", "not_integer"),
+                                 (config.CHUNK_DECIMAL_COLUMNS, "double", "not_decimal")):
+        checks += [((raw[col] != "") & raw[col].try_cast(kind).isNull(), f"{label}:{col}") for col in columns]
     reason = F.lit(None).cast("string")
     for cond, label in reversed(checks):
         reason = F.when(F.coalesce(cond, F.lit(True)), F.lit(label)).otherwise(reason)

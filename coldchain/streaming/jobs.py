@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from coldchain import config
 from coldchain.operators import clean, star
+from coldchain.operators.skew import salted_join
 from coldchain.plans.context import context
 from coldchain.plans.reference_sql import PERISHABLE_LIST, RISK, SALES_CTE, WEATHER_CTE
-from coldchain.sources.tables import read_table, read_table_if_present
+from coldchain.sources.tables import read_table_if_present
 from coldchain.streaming import drops as d
 
 EVENT_SCHEMA = "file string, data string"
@@ -114,10 +115,9 @@ ALERT_COLUMNS = ("file_name", "line_number", "product_id", "category", "date_rec
 def stream_fact_alerts(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Join streamed perishable inventory lines to the alerting receipts
     (perishable sales with filled weather, stock under 50 and High risk) as
-    they land, appending alerts to the ``stream_alerts`` file sink.
+    they land, storing each micro-batch's alerts in ``stream/alerts``.
 
-    The receipt side is a static table filtered before the join; it is small
-    next to the stream and re-read by each micro-batch."""
+    Each micro-batch is joined as a table of its own, with hot products salted."""
     ctx = context(spark, source_dir, store)
     out = ctx.path("stream/alerts")
     lines = d.valid_rows(d.parse_drops(d.read_drop_stream(spark, source_dir)))
@@ -125,39 +125,31 @@ def stream_fact_alerts(spark: SparkSession, source_dir: str, store: str | None =
         "file_name", "line_number", "product_id", "units_sold")
     sales = clean.perishable_sales(ctx.sales())
     receipts = star.low_stock_alerts(star.sales_with_weather(sales, clean.clean_weather(ctx.weather())))
-    alerts = lines.join(receipts, "product_id", "inner").select(*ALERT_COLUMNS)
-    _run(alerts.writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", ctx.path("stream/_checkpoints/alerts"))
-         .trigger(availableNow=True).start())
-    return read_table(spark, out)
-
 
-def run_once(spark: SparkSession, source_dir: str, store: str | None = None) -> dict:
-    """Run every stream job once; returns their stored results by name."""
-    return {
-        "inventory_events": stream_inventory_drops(spark, source_dir, store),
-        "inventory_lines": parse_inventory_drops(spark, source_dir, store),
-        "units_by_store_day": stream_units_by_store_day(spark, source_dir, store),
-        "stream_alerts": stream_fact_alerts(spark, source_dir, store),
-    }
+    def alerts(batch: DataFrame) -> DataFrame:
+        return salted_join(batch, receipts, "product_id").select(*ALERT_COLUMNS)
 
+    _run(lines.writeStream.foreachBatch(_batch_folder_writer([(out, alerts)]))
+         .option("checkpointLocation", ctx.path("stream/_checkpoints/alerts"))
+         .trigger(availableNow=True).start())
+    return _read_batches(spark, out, "file_name string, line_number int, product_id string, category string, "
+                                     "date_received date, stock_quantity bigint, units_sold bigint, "
+                                     "weather_temp double, weather_humidity double, predicted_waste_risk string")
 
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect over the raw feeds) stating what each job returns.
 
 def _line_sql() -> str:
-    headers = config.CHUNK_HEADER
-    field = {col: f"fields[list_position(header, '{h}')]" for h, col in zip(headers, config.CHUNK_COLUMNS)}
-    checks = [f"len(fields) = {len(headers)}",
-              f"len(list_intersect(header, {list(headers)})) = {len(headers)}",
+    field = {col: f"fields[{i}]" for i, col in enumerate(config.CHUNK_COLUMNS, 1)}
+    checks = [f"len(fields) = {len(field)}",
               f"regexp_matches({field['date']}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')",
               f"TRY_CAST({field['date']} AS DATE) IS NOT NULL"]
     for col in config.CHUNK_INTEGER_COLUMNS:
-        checks.append(f"({field[col]} = '' OR regexp_matches({field[col]}, '^[+-]?[0-9]+$'))")
+        checks.append(f"({field[col]} = '' OR regexp_matches({field[col]}, '^[+-]?[0-9]+$') "
+                      f"AND TRY_CAST({field[col]} AS BIGINT) IS NOT NULL)")
     for col in config.CHUNK_DECIMAL_COLUMNS:
-        checks.append(f"({field[col]} = '' OR regexp_matches({field[col]}, "
-                      f"'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$'))")
+        checks.append(f"({field[col]} = '' OR TRY_CAST({field[col]} AS DOUBLE) IS NOT NULL)")
 
     def typed(col):
         if col == "date":
@@ -171,17 +163,13 @@ def _line_sql() -> str:
     cols = ",\n       ".join(f"{typed(c)} AS {c}" for c in config.CHUNK_COLUMNS)
     return f"""
 files AS (
-  SELECT file_name, any_value(body) AS body FROM inventory_drops
-  WHERE starts_with(file_name, 'inventory_chunk_') GROUP BY file_name),
+  SELECT file_name, any_value(body) AS body FROM inventory_drops GROUP BY file_name),
 raw_lines AS (
-  SELECT file_name,
-         list_transform(string_split(regexp_replace(string_split(body, chr(10))[1], '\\r$', ''), ','),
-                        lambda x: replace(x, '_', ' ')) AS header,
-         unnest(string_split(body, chr(10))) AS raw,
+  SELECT file_name, unnest(string_split(body, chr(10))) AS raw,
          unnest(generate_series(1, len(string_split(body, chr(10))))) AS line_number
   FROM files),
 split_lines AS (
-  SELECT file_name, header, line_number::INT AS line_number,
+  SELECT file_name, line_number::INT AS line_number,
          string_split(regexp_replace(raw, '\\r$', ''), ',') AS fields
   FROM raw_lines WHERE line_number > 1 AND regexp_replace(raw, '\\r$', '') <> ''),
 parsed AS (
