@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coldchain.llm.components import connected_components
-from coldchain.llm.texts import hashed_words, read_documents, shingles, utf8_texts, word_hashes
+from coldchain.llm.texts import hashed_words, likely_among, read_documents, shingles, utf8_texts, word_hashes
 from coldchain.session import ensure_checkpoint_dir
 
 SLOTS = 1 << 18  # counters that tell frequent from rare shingles
@@ -124,6 +124,8 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
 
     # Postings of shingles that at least two sets have in the index.
     entries = kept.select(F.col("doc_id").alias("id"), "size", F.posexplode("rarest").alias("place", "shingle"))
+    # Half of a hash is enough here: a chance match only adds a pair to compare.
+    entries = entries.withColumns({"size": F.col("size").cast("int"), "shingle": F.shiftright("shingle", 32).cast("int")})
     lists = Window.partitionBy("shingle")
     foremost = F.min(F.struct("place", "size", "id")).over(lists)
     index = (entries.withColumn("lead", foremost).withColumn("n", F.count("*").over(lists))
@@ -142,7 +144,7 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
            .groupBy("id", F.col("lead.id").alias("leader")).agg(F.count("*").alias("count"), F.min(F.least("size", "lead.size")).alias("size"))
            .where(enough(F.col("size"))).groupBy("id").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("leader")))
     members = index.groupBy(F.col("id").alias("doc_id"), "size").count().where(enough(F.col("size"))).select("doc_id")
-    whole = _whole_sets(docs.join(members, "doc_id", "left_semi"), words).checkpoint()
+    whole = _whole_sets(likely_among(docs, members), words).checkpoint()
     linked = F.expr(f"100 * (joint - differing) >= {percent} * joint")
     answers = _compare(led.select(F.col("leader").alias("a"), F.col("id").alias("b")), whole).checkpoint()
     first_links = answers.where(linked).select("a", "b")

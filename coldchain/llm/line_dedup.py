@@ -18,12 +18,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldchain.llm.texts import Memory, mix, read_documents, utf8_texts
+from coldchain.llm.texts import Memory, likely_among, mix, read_documents, utf8_texts
 from coldchain.operators.skew import salted_join
 from coldchain.session import ensure_checkpoint_dir
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 LAST = np.uint64(1)  # lowest bit of a word's hash: the word ends a sentence
+BREAK = b"\xff"  # stands for a line end between words; no UTF-8 text contains it
 
 
 def _word_value(word: bytes) -> int:
@@ -32,13 +33,18 @@ def _word_value(word: bytes) -> int:
 
 def words_and_lines(text: bytes, memory: Memory) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed words of a text, the first word of each line, and each line's hash."""
-    physical = [line.split() for line in text.split(b"\n")]
-    count = sum(map(len, physical))
-    words = np.fromiter((memory[w] for line in physical for w in line), np.uint64, count)
+    parts = text.replace(b"\n", b" " + BREAK + b" ").split()
+    words = np.fromiter(map(memory.__getitem__, parts), np.uint64, len(parts))
+    breaks = np.flatnonzero(words == np.uint64(memory[BREAK]))
+    words = np.delete(words, breaks)
+    count = len(words)
     if not count:
         return words, np.zeros(0, np.int64), words
-    ends = np.cumsum([len(line) for line in physical if line])
-    starts = np.unique(np.concatenate([[0], ends, np.flatnonzero(words & LAST) + 1]))[:-1]
+    first = np.zeros(count + 1, bool)
+    first[breaks - np.arange(len(breaks))] = True
+    first[1:] |= (words & LAST).astype(bool)
+    first[0] = True
+    starts = np.flatnonzero(first[:-1])
     inside = np.arange(count) - np.repeat(starts, np.diff(np.append(starts, count)))
     scattered = mix(words + inside.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     return words, starts, np.add.reduceat(scattered, starts)
@@ -141,9 +147,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, min_line: int
     """Delete from each document what an earlier one (smaller doc_id) has said already.
 
     Common blocks of ``min_words`` words or more go; the first document to hold a passage
-    keeps it. Returns all columns of ``docs``, ``text`` without those blocks, and
-    ``n_words`` and ``n_removed``, the words before and the words deleted. A document that
-    equals an earlier one keeps an empty text. Null texts stay null; rows with a null id
+    keeps it. Returns all columns of ``docs``, ``text`` without those blocks,
+    ``n_removed``, the words deleted, and ``n_compared``, the words of a document that was
+    compared with an earlier one (else 0). One that equals an earlier one keeps an empty text. Null texts stay null; rows with a null id
     are left as they are, and rows that share an id are not compared with each other.
 
     Only lines of ``min_line`` words or more pair documents, and only if two documents
@@ -159,7 +165,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, min_line: int
     pairs = (own.join(firsts.select("line", "first"), "line").where("doc_id <> first")
              .groupBy("doc_id", "first").agg(F.sum("size").alias("shared")).where(F.col("shared") * 4 >= min_words)
              .select("doc_id", "first").checkpoint())
-    texts = docs.select(F.col("doc_id").alias("first"), F.col("text").alias("earlier")).where("first is not null")
+    texts = likely_among(docs.where("doc_id is not null"), pairs.select(F.col("first").alias("doc_id"))).toDF("first", "earlier")
     # At most one earlier document for each line of a document.
     # A passage many documents share sends all of them to one first document, hence the salt.
     partners = salted_join(pairs, texts, "first").groupBy("doc_id").agg(F.collect_list("earlier").alias("earlier"))
@@ -167,17 +173,19 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, min_line: int
     partners = partners.join(copied, "doc_id", "full").select(
         F.col("doc_id").alias("_later"), F.col("earlier").alias("_earlier"), F.col("copied").alias("_copied"))
     joined = docs.join(partners, docs["doc_id"] == partners["_later"], "left").drop("_later")
-    given = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    given = [c for c in docs.columns if c not in ("n_compared", "n_removed")]
 
     def run(batches):
         memory = Memory(_word_value)
         for batch in batches:
             texts, counts, removed = [], [], []
             for text, earlier, copied in zip(utf8_texts(batch, "text"), batch.column("_earlier"), batch.column("_copied")):
-                n, gone = len(text.split()), 0
+                n = gone = 0
                 if copied.as_py():
-                    text, gone = b"", n
+                    n = gone = len(text.split())
+                    text = b""
                 elif earlier.is_valid:
+                    n = len(text.split())
                     own = words_and_lines(text, memory)
                     blocks = [b for e in earlier.values for b in common_blocks(
                         own, words_and_lines(e.as_py().encode(), memory), min_words)]
@@ -188,12 +196,12 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, min_line: int
             column = pa.array(texts, pa.string(), mask=np.array(batch.column("text").is_null()))
             yield pa.RecordBatch.from_arrays(
                 [column if c == "text" else batch.column(c) for c in given]
-                + [pa.array(counts, pa.int64()), pa.array(removed, pa.int64())], names=[*given, "n_words", "n_removed"])
+                + [pa.array(counts, pa.int64()), pa.array(removed, pa.int64())], names=[*given, "n_compared", "n_removed"])
 
-    schema = docs.select(*given).withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
+    schema = docs.select(*given).withColumns({"n_compared": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
     return joined.select(*given, "_earlier", "_copied").mapInArrow(run, schema)
 
 
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without the passages of 50 words or more that an earlier one holds."""
-    return remove_repeated_passages(read_documents(spark, source_dir)).select("doc_id", "text", "n_words", "n_removed")
+    return remove_repeated_passages(read_documents(spark, source_dir)).select("doc_id", "text", "n_compared", "n_removed")

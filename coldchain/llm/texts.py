@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Entries a worker keeps of any word -> value memory before it starts afresh.
 MEMORY_LIMIT = 400_000
@@ -70,3 +71,28 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     for i in range(size):
         runs = mix(runs * np.uint64(0x9E3779B97F4A7C15) + words[i:i + count])
     return runs
+
+
+def likely_among(docs: DataFrame, ids: DataFrame, bits: int = 1 << 24) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents whose id may be in ``ids`` (``doc_id``).
+
+    Ids are hashed into a bitmap of ``bits`` bits, which is all that travels, so the
+    texts of other documents need no shuffle before a join with ``ids``. All documents
+    in ``ids`` remain; a few others may.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    size = 1 << 15  # bits that one bitmap of Spark holds
+    found = (ids.select(place.alias("place")).groupBy((F.col("place") / size).cast("int").alias("part"))
+             .agg(F.bitmap_construct_agg(F.col("place") % size).alias("bitmap")).collect())
+    bitmap = np.zeros(bits, bool)
+    for part, held in found:
+        bitmap[part * size:(part + 1) * size] = np.unpackbits(np.frombuffer(held, np.uint8), bitorder="little")
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(bitmap))
+
+    def run(batches):
+        bitmap = np.unpackbits(shared.value).view(bool)
+        for batch in batches:
+            yield batch.filter(pa.array(bitmap[batch.column("place").to_numpy()])).select(["doc_id", "text"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text", place.alias("place")).mapInArrow(run, f"doc_id {kind}, text string")
