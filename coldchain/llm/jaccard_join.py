@@ -86,8 +86,12 @@ def _whole_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, found binary")
 
 
-def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _compare(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     """``pairs`` (a, b) with ``differing``, the shingles that only one of both has, and ``joint``, their union."""
+    pairs = pairs.checkpoint()
+    ids = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b"))
+    sets = _whole_sets(likely_among(docs, ids), words).checkpoint()
+
     def run(batches):
         for batch in batches:
             differing, joint = [], []
@@ -144,9 +148,8 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
            .groupBy("id", F.col("lead.id").alias("leader")).agg(F.count("*").alias("count"), F.min(F.least("size", "lead.size")).alias("size"))
            .where(enough(F.col("size"))).groupBy("id").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("leader")))
     members = index.groupBy(F.col("id").alias("doc_id"), "size").count().where(enough(F.col("size"))).select("doc_id")
-    whole = _whole_sets(likely_among(docs, members), words).checkpoint()
     linked = F.expr(f"100 * (joint - differing) >= {percent} * joint")
-    answers = _compare(led.select(F.col("leader").alias("a"), F.col("id").alias("b")), whole).checkpoint()
+    answers = _compare(led.select(F.col("leader").alias("a"), F.col("id").alias("b")), docs, words).checkpoint()
     first_links = answers.where(linked).select("a", "b")
     groups = connected_components(first_links).checkpoint()
 
@@ -168,7 +171,7 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
              .groupBy(F.col("one.id").alias("a"), F.col("other.id").alias("b"))
              .agg(F.count("*").alias("count"), F.min(F.least("one.size", "other.size")).alias("size"))
              .where(enough(F.col("size"))).select("a", "b"))
-    more_links = _compare(pairs, whole).where(linked).select("a", "b")
+    more_links = _compare(pairs, docs, words).where(linked).select("a", "b")
     links = first_links.unionAll(more_links)
 
     found = connected_components(links)
