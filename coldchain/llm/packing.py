@@ -84,14 +84,15 @@ def tokenized_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end
 
 
 def pack_documents(docs: DataFrame, vocabulary: Vocabulary | None = None, capacity: int = 2048,
-                   end_id: int = 1, docs_per_group: int = 20_000, keep_ids: bool = False) -> DataFrame:
+                   end_id: int = 1, docs_per_group: int = 4_000, keep_ids: bool = False) -> DataFrame:
     """Pack all documents into sequences of at most ``capacity`` tokens.
 
     One row per piece: its document's ``doc_id`` and ``doc_tokens``, its ``start`` and
     ``length`` there, ``ids_crc32``, and its ``sequence_id`` and ``offset`` in that sequence;
     with ``keep_ids`` also the ids themselves. Null and empty texts hold the end id
     alone. Repeated rows are packed once for each row. Columns other than doc_id and
-    text are ignored.
+    text are ignored. A group's pieces are held in one task's memory, with their ids if
+    these are kept; ``docs_per_group`` bounds them.
     """
     groups = docs.count() // docs_per_group + 1
     pieces = tokenized_pieces(docs, vocabulary or load_vocabulary(), capacity, end_id, keep_ids)
