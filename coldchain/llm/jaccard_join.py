@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coldchain.llm.components import connected_components
-from coldchain.llm.texts import hashed_words, likely_among, read_documents, shingles, utf8_texts, word_hashes
+from coldchain.llm.texts import hashed_words, likely_among, read_documents, shingles, utf8_texts
 from coldchain.session import ensure_checkpoint_dir
 
 SLOTS = 1 << 18  # counters that tell frequent from rare shingles
@@ -31,13 +31,18 @@ def _slots(found: np.ndarray) -> np.ndarray:
     return (found & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
+def _shingle_set(text: bytes, words: int) -> np.ndarray:
+    """Sorted hashes of the distinct shingles of a text, its letters A-Z lower-cased."""
+    return np.unique(shingles(hashed_words(text.lower())[0], words))
+
+
 def shingle_tally(docs: DataFrame, words: int) -> np.ndarray:
     """How many documents' shingles fall on each of ``SLOTS`` counters."""
     def run(batches):
-        memory, tally = word_hashes(), np.zeros(SLOTS, np.int64)
+        tally = np.zeros(SLOTS, np.int64)
         for batch in batches:
             for text in utf8_texts(batch, "text"):
-                tally += np.bincount(_slots(np.unique(shingles(hashed_words(text, memory), words))), minlength=SLOTS)
+                tally += np.bincount(_slots(_shingle_set(text, words)), minlength=SLOTS)
         used = np.flatnonzero(tally)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(tally[used])], names=["slot", "n"])
 
@@ -52,11 +57,11 @@ def _shingle_sets(docs: DataFrame, words: int, percent: int, tally: np.ndarray)
     shared = docs.sparkSession.sparkContext.broadcast(tally)
 
     def run(batches):
-        memory, tally = word_hashes(), shared.value
+        tally = shared.value
         for batch in batches:
             sizes, digests, rarest = [], [], []
             for text in utf8_texts(batch, "text"):
-                found = np.unique(shingles(hashed_words(text, memory), words))
+                found = _shingle_set(text, words)
                 n = len(found)
                 sizes.append(n)
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()))
@@ -76,9 +81,8 @@ def _shingle_sets(docs: DataFrame, words: int, percent: int, tally: np.ndarray)
 def _whole_sets(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id`` and ``found``, its sorted shingles as bytes."""
     def run(batches):
-        memory = word_hashes()
         for batch in batches:
-            sets = [np.unique(shingles(hashed_words(t, memory), words)).tobytes() for t in utf8_texts(batch, "text")]
+            sets = [_shingle_set(t, words).tobytes() for t in utf8_texts(batch, "text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())],
                                              names=["doc_id", "found"])
 

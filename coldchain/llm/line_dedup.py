@@ -18,36 +18,29 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldchain.llm.texts import Memory, likely_among, mix, read_documents, utf8_texts
+from coldchain.llm.texts import ODD, hashed_words, likely_among, mix, read_documents, utf8_texts
 from coldchain.operators.skew import salted_join
 from coldchain.session import ensure_checkpoint_dir
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-LAST = np.uint64(1)  # lowest bit of a word's hash: the word ends a sentence
-BREAK = b"\xff"  # stands for a line end between words; no UTF-8 text contains it
+LINE_END = ord("\n")
+SENTENCE_END = np.isin(np.arange(256), list(b".!?"))
 
 
-def _word_value(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word) & ~1 | (word[-1:] in b".!?")
-
-
-def words_and_lines(text: bytes, memory: Memory) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words_and_lines(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed words of a text, the first word of each line, and each line's hash."""
-    parts = text.replace(b"\n", b" " + BREAK + b" ").split()
-    words = np.fromiter(map(memory.__getitem__, parts), np.uint64, len(parts))
-    breaks = np.flatnonzero(words == np.uint64(memory[BREAK]))
-    words = np.delete(words, breaks)
+    words, begins, ends = hashed_words(text)
     count = len(words)
     if not count:
         return words, np.zeros(0, np.int64), words
+    letters = np.frombuffer(text, np.uint8)
     first = np.zeros(count + 1, bool)
-    first[breaks - np.arange(len(breaks))] = True
-    first[1:] |= (words & LAST).astype(bool)
+    first[np.searchsorted(begins, np.flatnonzero(letters == LINE_END))] = True
+    first[1:] |= SENTENCE_END[letters[ends - 1]]
     first[0] = True
     starts = np.flatnonzero(first[:-1])
     inside = np.arange(count) - np.repeat(starts, np.diff(np.append(starts, count)))
-    scattered = mix(words + inside.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    return words, starts, np.add.reduceat(scattered, starts)
+    return words, starts, np.add.reduceat(mix(words + inside.astype(np.uint64) * ODD), starts)
 
 
 def _longest_rising(values: list[int]) -> list[int]:
@@ -123,19 +116,22 @@ def _lines(docs: DataFrame, min_line: int) -> DataFrame:
     """Per document its ``whole`` digest, and the hashes and word counts of its distinct
     ``lines`` of ``min_line`` words or more."""
     def run(batches):
-        memory = Memory(_word_value)
         for batch in batches:
-            digests, found = [], []
+            digests, found, counts = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for text in utf8_texts(batch, "text"):
-                words, starts, lines = words_and_lines(text, memory)
+                words, starts, lines = words_and_lines(text)
                 sizes = np.diff(np.append(starts, len(words)))
                 lines, first = np.unique(lines[sizes >= min_line], return_index=True)
                 sizes = sizes[sizes >= min_line][first]
                 digests.append(xxhash.xxh3_128_digest(words.tobytes()) if len(words) else None)
-                found.append([{"line": a, "size": b} for a, b in zip(lines.view(np.int64).tolist(), sizes.tolist())])
-            item = pa.struct([("line", pa.int64()), ("size", pa.int32())])
+                found.append(lines)
+                counts.append(sizes)
+            items = pa.StructArray.from_arrays(
+                [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(counts).astype(np.int32))],
+                names=["line", "size"])
+            offsets = np.cumsum([len(lines) for lines in found], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(digests, pa.binary()), pa.array(found, pa.list_(item))],
+                [batch.column("doc_id"), pa.array(digests, pa.binary()), pa.ListArray.from_arrays(offsets, items)],
                 names=["doc_id", "whole", "lines"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -176,7 +172,6 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, min_line: int
     given = [c for c in docs.columns if c not in ("n_compared", "n_removed")]
 
     def run(batches):
-        memory = Memory(_word_value)
         for batch in batches:
             texts, counts, removed = [], [], []
             for text, earlier, copied in zip(utf8_texts(batch, "text"), batch.column("_earlier"), batch.column("_copied")):
@@ -186,9 +181,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, min_line: int
                     text = b""
                 elif earlier.is_valid:
                     n = len(text.split())
-                    own = words_and_lines(text, memory)
+                    own = words_and_lines(text)
                     blocks = [b for e in earlier.values for b in common_blocks(
-                        own, words_and_lines(e.as_py().encode(), memory), min_words)]
+                        own, words_and_lines(e.as_py().encode()), min_words)]
                     text, gone = cut_words(text, blocks) if blocks else (text, 0)
                 texts.append(text.decode())
                 counts.append(n)

@@ -6,12 +6,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Entries a worker keeps of any word -> value memory before it starts afresh.
 MEMORY_LIMIT = 400_000
+ODD = np.uint64(0x9E3779B97F4A7C15)  # its multiples spread over the 64-bit range
+WHITE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20])  # ASCII white space
 
 
 def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,27 +33,12 @@ class Memory(dict):
         return value
 
 
-def word_hashes(limit: int = MEMORY_LIMIT) -> Memory:
-    """Word (bytes) to 64-bit hash."""
-    return Memory(xxhash.xxh3_64_intdigest, limit)
-
-
 def utf8_texts(batch: pa.RecordBatch, column: str) -> Iterator[bytes]:
     """The UTF-8 bytes of each text, one after another; a null text is empty."""
     for value in batch.column(column).cast(pa.large_binary()):
         yield value.as_py() or b""
 
 
-def words_of(text: bytes) -> list[bytes]:
-    """ASCII-lower-cased words between ASCII white space (space, tab to CR)."""
-    return text.lower().split()
-
-
-def hashed_words(text: bytes, memory: Memory) -> np.ndarray:
-    words = words_of(text)
-    return np.fromiter(map(memory.__getitem__, words), np.uint64, len(words))
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Scatter 64-bit values over the whole 64-bit range (a bijection)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -60,6 +46,23 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """64-bit hashes of the words between ASCII white space, and where each word
+    starts and ends in ``text``. A word's hash sums up its scattered (letter, place) pairs."""
+    letters = np.frombuffer(text, np.uint8)
+    inside = np.zeros(len(letters) + 2, bool)  # with white space around the text
+    inside[1:-1] = ~WHITE[letters]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return np.zeros(0, np.uint64), starts, ends
+    sizes = ends - starts
+    begins = np.cumsum(sizes) - sizes
+    places = np.arange(begins[-1] + sizes[-1]) - np.repeat(begins, sizes)
+    scattered = mix(letters[inside[1:-1]] + places.astype(np.uint64) * ODD)
+    return np.add.reduceat(scattered, begins), starts, ends
+
+
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all runs of ``size`` words, in text order. A shorter text is one
     run of its own; no words give no runs."""
@@ -69,7 +72,7 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     count = len(words) - size + 1
     runs = np.full(count, size, np.uint64)
     for i in range(size):
-        runs = mix(runs * np.uint64(0x9E3779B97F4A7C15) + words[i:i + count])
+        runs = mix(runs * ODD + words[i:i + count])
     return runs
 
 
