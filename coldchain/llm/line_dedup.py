@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldchain.llm.texts import ODD, hashed_words, likely_among, mix, read_documents, utf8_texts
+from coldchain.llm.texts import ODD, Memory, hashed_words, likely_among, mix, read_documents, utf8_texts
 from coldchain.operators.skew import salted_join
 from coldchain.session import ensure_checkpoint_dir
 
@@ -172,6 +172,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, min_line: int
     given = [c for c in docs.columns if c not in ("n_compared", "n_removed")]
 
     def run(batches):
+        known = Memory(words_and_lines, limit=64)  # the first document of a common passage comes up often
         for batch in batches:
             texts, counts, removed = [], [], []
             for text, earlier, copied in zip(utf8_texts(batch, "text"), batch.column("_earlier"), batch.column("_copied")):
@@ -180,10 +181,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, min_line: int
                     n = gone = len(text.split())
                     text = b""
                 elif earlier.is_valid:
-                    n = len(text.split())
                     own = words_and_lines(text)
+                    n = len(own[0])
                     blocks = [b for e in earlier.values for b in common_blocks(
-                        own, words_and_lines(e.as_py().encode()), min_words)]
+                        own, known[e.as_buffer().to_pybytes()], min_words)]
                     text, gone = cut_words(text, blocks) if blocks else (text, 0)
                 texts.append(text.decode())
                 counts.append(n)
