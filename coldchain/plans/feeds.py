@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from coldchain import config
 from coldchain.operators import clean, promotions
 from coldchain.plans.context import context
 from coldchain.plans.reference_sql import INVENTORY_CTE, SALES_CTE, WEATHER_CTE, tenure_bin_sql
-from coldchain.sources.files import write_daily_chunks
+from coldchain.sources.files import read_chunks, write_daily_chunks
 from coldchain.sources.lake import overwrite_counting, publish_tables, write_and_read
 
 
@@ -40,6 +41,35 @@ def daily_inventory_chunks(spark: SparkSession, source_dir: str, store: str | No
     return clean.rows_per_day(_write_inventory_chunks(ctx))
 
 
+def inventory_chunk_round_trip(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Store perishable inventory as headered CSV, one chunk per day, read the chunks
+    back and compare whole rows.
+
+    Returns per day (``chunk_date``) the rows on both sides and those without an equal
+    row on the other: ``missing_rows`` were not stored as they are, ``extra_rows`` have no
+    source. CSV does not tell null from empty text, so the two are equal.
+    """
+    ctx = context(spark, source_dir, store)
+    source = clean.perishable_inventory(ctx.inventory())
+    path = ctx.path("inventory_csv_chunks")
+    write_daily_chunks(source, path, by="date", fmt="csv")
+    # Without any perishable row there is no chunk to read.
+    stored = read_chunks(spark, path, "*.csv", source.schema, required=False)
+
+    def side(rows, stored):
+        texts = {f.name for f in source.schema if f.dataType == StringType()}
+        return rows.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if c in texts else F.col(c) for c in source.columns],
+                           F.lit(stored).alias("_stored"))
+
+    rows = side(source, False).unionAll(side(stored, True)).groupBy(*source.columns).agg(
+        F.count_if(~F.col("_stored")).alias("_source"), F.count_if("_stored").alias("_found"))
+    lost = F.col("_source") - F.col("_found")
+    return rows.groupBy(F.col("date").alias("chunk_date")).agg(
+        F.sum("_source").alias("source_rows"), F.sum("_found").alias("stored_rows"),
+        F.sum(F.greatest(lost, F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(-lost, F.lit(0))).alias("extra_rows"))
+
+
 def clean_weather(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Both weather files with temperature and humidity forward-filled, stored as
     ``weather_clean``."""
@@ -118,6 +148,10 @@ PERISHABLE_SALES_SQL = _WITH + "SELECT * FROM sales"
 
 INVENTORY_ROWS_PER_DAY_SQL = _WITH + "SELECT date AS chunk_date, count(*) AS rows FROM inventory GROUP BY date"
 
+INVENTORY_CHUNK_ROUND_TRIP_SQL = _WITH + """
+SELECT date AS chunk_date, count(*) AS source_rows, count(*) AS stored_rows, 0 AS missing_rows, 0 AS extra_rows
+FROM inventory GROUP BY date"""
+
 CLEAN_WEATHER_SQL = _WITH + "SELECT * FROM weather"
 
 COMBINED_WEATHER_SQL = """

@@ -6,6 +6,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Values are written as they are: white space is kept, and quotes are doubled.
+EXACT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read headered CSV. With a schema nothing is inferred; without one, types
@@ -25,10 +28,10 @@ def read_chunks(spark: SparkSession, folder: str, pattern: str,
     Headers are checked against the schema (``enforceSchema=False``) so files
     whose columns differ fail instead of being read by position. When nothing
     matches: FileNotFoundError if ``required``, else an empty frame of ``schema``
-    (None without one). Any other failure is raised.
+    (None without one). Any other failure is raised. Quoted values may hold line
+    ends, so a file is read by one task.
     """
-    reader = (spark.read.option("header", True).option("enforceSchema", False)
-              .option("pathGlobFilter", pattern))
+    reader = spark.read.options(**EXACT, enforceSchema=False, multiLine=True, pathGlobFilter=pattern)
     if schema is not None:
         reader = reader.schema(schema)
     try:
@@ -45,7 +48,7 @@ def read_chunks(spark: SparkSession, folder: str, pattern: str,
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite a headered CSV dataset (one file per partition)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**EXACT).csv(path)
 
 
 def write_daily_chunks(df: DataFrame, path: str, by: str = "date", fmt: str = "parquet") -> None:
@@ -56,5 +59,5 @@ def write_daily_chunks(df: DataFrame, path: str, by: str = "date", fmt: str = "p
     that holds a large share of the rows over several tasks. A null day is its
     own chunk.
     """
-    (df.hint("rebalance", by).write.mode("overwrite").format(fmt)
+    (df.hint("rebalance", by).write.mode("overwrite").format(fmt).options(**(EXACT if fmt == "csv" else {}))
      .partitionBy(by).save(path))

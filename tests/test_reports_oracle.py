@@ -9,6 +9,7 @@ from tests.oracle import assert_same_rows
 CASES = [
     ("perishable_sales", lambda s, d, st: feeds.perishable_sales(s, d, st), feeds.PERISHABLE_SALES_SQL),
     ("chunks", lambda s, d, st: feeds.daily_inventory_chunks(s, d, st), feeds.INVENTORY_ROWS_PER_DAY_SQL),
+    ("round_trip", lambda s, d, st: feeds.inventory_chunk_round_trip(s, d, st), feeds.INVENTORY_CHUNK_ROUND_TRIP_SQL),
     ("clean_weather", lambda s, d, st: feeds.clean_weather(s, d, st), feeds.CLEAN_WEATHER_SQL),
     ("combine_weather", lambda s, d, st: feeds.combine_weather_files(s, d, st), feeds.COMBINED_WEATHER_SQL),
     ("promotions", lambda s, d, st: feeds.promotions_by_tenure_bin(s, d, st), feeds.PROMOTIONS_BY_TENURE_BIN_SQL),
