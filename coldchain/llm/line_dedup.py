@@ -1,102 +1,63 @@
 """Removal of passages that an earlier document holds already.
 
-A line is a sentence or the rest of a physical line. Each document is paired with
-the first document of every line they share, and the two are aligned by patience
-diff: lines that occur once in both are matched in order, and every match grows
-word by word as far as both texts agree. Long common blocks are then deleted from
-the later document.
+A passage is repeated if an earlier document holds all of its windows of ``min_words``
+words. To look up few windows, each is first known by its anchor: the shorter run of
+words in it whose hash is smallest. Equal windows have equal anchors, wherever they
+stand, and neighbouring windows mostly share one. Only windows whose anchor occurs in
+several documents are then looked up themselves, each for the first document that
+holds it, and the later ones lose its words.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coldchain.llm.texts import ODD, Memory, hashed_words, likely_among, mix, read_documents, utf8_texts
-from coldchain.operators.skew import salted_join
+from coldchain.llm.texts import ODD, hashed_words, likely_among, mix, read_documents, utf8_texts
 from coldchain.session import ensure_checkpoint_dir
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-LINE_END = ord("\n")
-SENTENCE_END = np.isin(np.arange(256), list(b".!?"))
-
-
-def words_and_lines(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed words of a text, the first word of each line, and each line's hash."""
-    words, begins, ends = hashed_words(text)
-    count = len(words)
-    if not count:
-        return words, np.zeros(0, np.int64), words
-    letters = np.frombuffer(text, np.uint8)
-    first = np.zeros(count + 1, bool)
-    first[np.searchsorted(begins, np.flatnonzero(letters == LINE_END))] = True
-    first[1:] |= SENTENCE_END[letters[ends - 1]]
-    first[0] = True
-    starts = np.flatnonzero(first[:-1])
-    inside = np.arange(count) - np.repeat(starts, np.diff(np.append(starts, count)))
-    return words, starts, np.add.reduceat(mix(words + inside.astype(np.uint64) * ODD), starts)
-
-
-def _longest_rising(values: list[int]) -> list[int]:
-    """Indexes of a longest strictly rising subsequence."""
-    tops, places, before = [], [], []
-    for i, value in enumerate(values):
-        at = bisect_left(tops, value)
-        before.append(places[at - 1] if at else -1)
-        tops[at:at + 1], places[at:at + 1] = [value], [i]
-    chain, i = [], places[-1] if places else -1
-    while i >= 0:
-        chain.append(i)
-        i = before[i]
-    return chain[::-1]
-
-
-def common_blocks(later, earlier, min_words: int) -> list[tuple[int, int]]:
-    """Word ranges of ``later`` that ``earlier`` holds too, at least ``min_words`` long.
-
-    Both are results of ``words_and_lines``. Lines left over by one alignment are
-    aligned again, so passages in another order are found as well.
-    """
-    (words, starts, lines), (other, other_starts, other_lines) = later, earlier
-    size = min(len(words), len(other))
-    if size and np.array_equal(words, other):
-        return [(0, size)] if size >= min_words else []
-    open_mine, open_other = np.ones(len(lines), bool), np.ones(len(other_lines), bool)
-    blocks = []
-    while True:
-        mine, theirs = np.flatnonzero(open_mine), np.flatnonzero(open_other)
-        kinds, first, n = np.unique(lines[mine], return_index=True, return_counts=True)
-        other_kinds, other_first, other_n = np.unique(other_lines[theirs], return_index=True, return_counts=True)
-        _, a, b = np.intersect1d(kinds, other_kinds, assume_unique=True, return_indices=True)
-        once = (n[a] == 1) & (other_n[b] == 1)
-        if not once.any():
-            once[:1] = True  # only repeated lines are shared: start from one of them
-        if not len(a):
-            return blocks
-        pairs = sorted(zip(mine[first[a[once]]].tolist(), theirs[other_first[b[once]]].tolist()))
-        done = -1
-        for k in _longest_rising([p[1] for p in pairs]):
-            line, other_line = pairs[k]
-            open_mine[line] = open_other[other_line] = False
-            at, there = int(starts[line]), int(other_starts[other_line])
-            if at < done:
-                continue  # the block before has grown over this line
-            reach = min(len(words) - at, len(other) - there)
-            differ = np.flatnonzero(words[at:at + reach] != other[there:there + reach])
-            end = at + (int(differ[0]) if len(differ) else reach)
-            back = min(at, there)
-            differ = np.flatnonzero(words[at - back:at] != other[there - back:there])
-            start = at - back + (int(differ[-1]) + 1 if len(differ) else 0)
-            done = end
-            open_mine[(starts >= start) & (starts < end)] = False
-            if end - start >= min_words:
-                blocks.append((start, end))
+INVERSE = np.uint64(pow(int(ODD), -1, 1 << 64))
+ROWS = 1 << 20  # windows that are handed to Spark at once, or those of one text
+
+
+def hashed_runs(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words, from differences of one running sum; none
+    for a shorter text."""
+    count = len(words) - size + 1
+    if count < 1:
+        return np.zeros(0, np.uint64)
+    powers = np.cumprod(np.full(len(words), ODD))
+    sums = np.append(np.uint64(0), np.cumsum(words * powers))
+    return mix((sums[size:] - sums[:-size]) * np.cumprod(np.full(count, INVERSE)))
+
+
+def window_anchors(words: np.ndarray, min_words: int) -> np.ndarray:
+    """The anchor of each window of ``min_words`` words."""
+    size = max(1, min_words // 3)
+    least, width, span = hashed_runs(words, size), min_words - size + 1, 1
+    if len(least) < width:
+        return np.zeros(0, np.uint64)
+    while span < width:
+        step = min(span, width - span)
+        least = np.minimum(least[step:], least[:-step])
+        span += step
+    return least
+
+
+def repeated_blocks(words: np.ndarray, repeated: np.ndarray, min_words: int) -> list[tuple[int, int]]:
+    """Word ranges made of windows whose hashes are in ``repeated``."""
+    places = np.flatnonzero(np.isin(hashed_runs(words, min_words), repeated))
+    if not len(places):
+        return []
+    gaps = np.flatnonzero(np.diff(places) > min_words)
+    starts, ends = places[np.append(0, gaps + 1)], places[np.append(gaps, len(places) - 1)] + min_words
+    return list(zip(starts.tolist(), ends.tolist()))
 
 
 def cut_words(text: bytes, blocks: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -112,80 +73,91 @@ def cut_words(text: bytes, blocks: list[tuple[int, int]]) -> tuple[bytes, int]:
     return b"".join([*kept, text[begins[at] if at else 0:]]), gone
 
 
-def _lines(docs: DataFrame, min_line: int) -> DataFrame:
-    """Per document its ``whole`` digest, and the hashes and word counts of its distinct
-    ``lines`` of ``min_line`` words or more."""
+def _digest(words: np.ndarray) -> bytes | None:
+    return xxhash.xxh3_128_digest(words.tobytes()) if len(words) else None
+
+
+def _anchors(docs: DataFrame, min_words: int) -> DataFrame:
+    """Per document its ``whole`` digest and the distinct ``anchors`` of its windows."""
     def run(batches):
         for batch in batches:
-            digests, found, counts = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            digests, found = [], [np.zeros(0, np.uint64)]
             for text in utf8_texts(batch, "text"):
-                words, starts, lines = words_and_lines(text)
-                sizes = np.diff(np.append(starts, len(words)))
-                lines, first = np.unique(lines[sizes >= min_line], return_index=True)
-                sizes = sizes[sizes >= min_line][first]
-                digests.append(xxhash.xxh3_128_digest(words.tobytes()) if len(words) else None)
-                found.append(lines)
-                counts.append(sizes)
-            items = pa.StructArray.from_arrays(
-                [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(counts).astype(np.int32))],
-                names=["line", "size"])
-            offsets = np.cumsum([len(lines) for lines in found], dtype=np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(digests, pa.binary()), pa.ListArray.from_arrays(offsets, items)],
-                names=["doc_id", "whole", "lines"])
+                words = hashed_words(text)[0]
+                digests.append(_digest(words))
+                found.append(np.unique(window_anchors(words, min_words)))
+            offsets = np.cumsum([len(anchors) for anchors in found], dtype=np.int32)
+            anchors = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(digests, pa.binary()), anchors],
+                                             names=["doc_id", "whole", "anchors"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, whole binary, lines array<struct<line:long,size:int>>")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, whole binary, anchors array<long>")
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 50, min_line: int = 4) -> DataFrame:
+def _windows(texts: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id`` and hash of each distinct ``window`` whose anchor is in ``anchors``."""
+    def run(batches):
+        for batch in batches:
+            ids, rows, found, held = batch.column("doc_id"), [], [], 0
+            for row, (text, anchors) in enumerate(zip(utf8_texts(batch, "text"), batch.column("anchors"))):
+                words = hashed_words(text)[0]
+                shared = np.isin(window_anchors(words, min_words), anchors.values.to_numpy().view(np.uint64))
+                found.append(np.unique(hashed_runs(words, min_words)[shared]))
+                rows.append(np.full(len(found[-1]), row))
+                held += len(found[-1])
+                if held >= ROWS or row == len(ids) - 1:
+                    yield pa.RecordBatch.from_arrays(
+                        [ids.take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(found).view(np.int64))],
+                        names=["doc_id", "window"])
+                    rows, found, held = [], [], 0
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.select("doc_id", "text", "anchors").mapInArrow(run, f"doc_id {kind}, window long")
+
+
+def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Delete from each document what an earlier one (smaller doc_id) has said already.
 
-    Common blocks of ``min_words`` words or more go; the first document to hold a passage
-    keeps it. Returns all columns of ``docs``, ``text`` without those blocks,
-    ``n_removed``, the words deleted, and ``n_compared``, the words of a document that was
-    compared with an earlier one (else 0). One that equals an earlier one keeps an empty text. Null texts stay null; rows with a null id
-    are left as they are, and rows that share an id are not compared with each other.
-
-    Only lines of ``min_line`` words or more pair documents, and only if two documents
-    share lines of a quarter of ``min_words`` in all.
+    Every run of ``min_words`` words or more that any earlier document holds goes; the
+    first document to hold a passage keeps it. Returns all columns of ``docs``, ``text``
+    without those runs, ``n_removed``, the words deleted, and ``n_compared``, the words of
+    a document that had any deleted (else 0). One that equals an earlier one keeps an
+    empty text. Null texts stay null; rows with a null id are left as they are, and rows
+    that share an id are not compared with each other.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    lines = _lines(docs, min_line).checkpoint()
-    copies = lines.where("whole is not null").groupBy("whole").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    copied = (lines.join(copies.where("n > 1"), "whole").where("doc_id <> first").select("doc_id").distinct()
-              .withColumn("copied", F.lit(True)))
-    own = lines.join(copied, "doc_id", "left_anti").select("doc_id", F.inline("lines"))
-    firsts = own.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first <> last")
-    pairs = (own.join(firsts.select("line", "first"), "line").where("doc_id <> first")
-             .groupBy("doc_id", "first").agg(F.sum("size").alias("shared")).where(F.col("shared") * 4 >= min_words)
-             .select("doc_id", "first").checkpoint())
-    texts = likely_among(docs.where("doc_id is not null"), pairs.select(F.col("first").alias("doc_id"))).toDF("first", "earlier")
-    # At most one earlier document for each line of a document.
-    # A passage many documents share sends all of them to one first document, hence the salt.
-    partners = salted_join(pairs, texts, "first").groupBy("doc_id").agg(F.collect_list("earlier").alias("earlier"))
+    known = docs.where("doc_id is not null")
+    anchors = _anchors(known, min_words).checkpoint()
+    firsts = anchors.where("whole is not null").groupBy("whole").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    copies = anchors.join(firsts.where("n > 1"), "whole").where("doc_id <> first").select("doc_id", "whole")
+    own = anchors.join(copies, ["doc_id", "whole"], "left_anti").select("doc_id", F.explode("anchors").alias("anchor"))
+    same = Window.partitionBy("anchor")
+    shared = (own.select("doc_id", "anchor", F.min("doc_id").over(same).alias("first"), F.max("doc_id").over(same).alias("last"))
+              .where("first <> last").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")).checkpoint())
+    windows = _windows(likely_among(known, shared.select("doc_id")).join(shared, "doc_id"), min_words)
+    repeated = (windows.select("doc_id", "window", F.min("doc_id").over(Window.partitionBy("window")).alias("first"))
+                .where("doc_id <> first").groupBy("doc_id").agg(F.collect_list("window").alias("windows")))
+    copied = copies.groupBy("doc_id").agg(F.collect_set("whole").alias("copied"))
     # Names of their own keep these apart from any columns of the table.
-    partners = partners.join(copied, "doc_id", "full").select(
-        F.col("doc_id").alias("_later"), F.col("earlier").alias("_earlier"), F.col("copied").alias("_copied"))
-    joined = docs.join(partners, docs["doc_id"] == partners["_later"], "left").drop("_later")
+    found = repeated.join(copied, "doc_id", "full").select(
+        F.col("doc_id").alias("_later"), F.col("windows").alias("_windows"), F.col("copied").alias("_copied"))
+    joined = docs.join(found, docs["doc_id"] == found["_later"], "left").drop("_later")
     given = [c for c in docs.columns if c not in ("n_compared", "n_removed")]
 
     def run(batches):
-        known = Memory(words_and_lines, limit=64)  # the first document of a common passage comes up often
         for batch in batches:
             texts, counts, removed = [], [], []
-            for text, earlier, copied in zip(utf8_texts(batch, "text"), batch.column("_earlier"), batch.column("_copied")):
+            for text, windows, copied in zip(utf8_texts(batch, "text"), batch.column("_windows"), batch.column("_copied")):
                 n = gone = 0
-                if copied.as_py():
-                    n = gone = len(text.split())
-                    text = b""
-                elif earlier.is_valid:
-                    own = words_and_lines(text)
-                    n = len(own[0])
-                    blocks = [b for e in earlier.values for b in common_blocks(
-                        own, known[e.as_buffer().to_pybytes()], min_words)]
-                    text, gone = cut_words(text, blocks) if blocks else (text, 0)
+                if windows.is_valid or copied.is_valid:
+                    words = hashed_words(text)[0]
+                    if copied.is_valid and _digest(words) in copied.as_py():
+                        text, gone = b"", len(words)
+                    elif windows.is_valid:
+                        blocks = repeated_blocks(words, windows.values.to_numpy().view(np.uint64), min_words)
+                        text, gone = cut_words(text, blocks) if blocks else (text, 0)
+                    n = len(words) if gone else 0
                 texts.append(text.decode())
                 counts.append(n)
                 removed.append(gone)
@@ -195,7 +167,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, min_line: int
                 + [pa.array(counts, pa.int64()), pa.array(removed, pa.int64())], names=[*given, "n_compared", "n_removed"])
 
     schema = docs.select(*given).withColumns({"n_compared": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
-    return joined.select(*given, "_earlier", "_copied").mapInArrow(run, schema)
+    return joined.select(*given, "_windows", "_copied").mapInArrow(run, schema)
 
 
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -90,6 +90,18 @@ def test_repeated_passage_stays_only_in_the_first_document(docs):
     assert texts[12] == TEXTS[12]
 
 
+def _without_repeats(spark, texts):
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in line_dedup.remove_repeated_passages(frame).orderBy("doc_id").collect()]
+
+
+def test_passage_goes_although_other_documents_held_its_sentences_first(spark):
+    sentences = [" ".join(RNG.choices(WORDS, k=15)) + "." for _ in range(5)]
+    scattered = " ".join(s + " " + " ".join(RNG.choices(WORDS, k=20)) + "." for s in sentences)
+    texts = [scattered, "One. " + " ".join(sentences), "Two. " + " ".join(sentences) + " End."]
+    assert _without_repeats(spark, texts) == [*texts[:2], "Two. End."]
+
+
 def test_shards_keep_copies_together_and_number_slots(docs):
     rows = sharding.shard_documents(docs, shards=3).collect()
     assert len({r.shard for r in rows if r.doc_id in (4, 5)}) == 1
