@@ -102,6 +102,12 @@ def test_passage_goes_although_other_documents_held_its_sentences_first(spark):
     assert _without_repeats(spark, texts) == [*texts[:2], "Two. End."]
 
 
+def test_passage_goes_wherever_sentences_end(spark):
+    passage = " ".join(RNG.choices(WORDS, k=50))
+    texts = [f"{mark} {passage} {mark} {mark}" for mark in ("one", "two")] + ["three " + passage[:passage.rindex(" ")]]
+    assert _without_repeats(spark, texts) == [texts[0], "two two two", texts[2]]
+
+
 def test_shards_keep_copies_together_and_number_slots(docs):
     rows = sharding.shard_documents(docs, shards=3).collect()
     assert len({r.shard for r in rows if r.doc_id in (4, 5)}) == 1
