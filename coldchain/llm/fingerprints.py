@@ -35,21 +35,19 @@ def fingerprint(text: str, orders: int = ORDERS, chosen: int = CHOSEN, letters:
     for i in range(size):
         grams = grams * ODD + points[i:i + count] + np.uint64(1)
     grams = mix(grams)
-    # Sorting (hash, place) pairs packed into one number puts equal k-mers together
-    # in text order, which numbers their occurrences.
-    bits = np.uint64(max(count - 1, 1).bit_length())
-    place = np.arange(count, dtype=np.uint64)
-    packed = np.sort(grams >> bits << bits | place)
-    kinds = packed >> bits
+    # A stable sort puts equal k-mers together in text order, which numbers their
+    # occurrences. Whole hashes rank a k-mer alike in texts of any length.
+    order = np.argsort(grams, kind="stable")
+    kinds = grams[order]
     fresh = np.append(True, kinds[1:] != kinds[:-1])
     starts = np.flatnonzero(fresh)
     occurrence = np.arange(count) - np.repeat(starts, np.diff(np.append(starts, count)))
     numbered = mix(kinds + occurrence.astype(np.uint64) * ODD)
-    ranked = np.sort(numbered >> bits << bits | (packed & ((np.uint64(1) << bits) - np.uint64(1))))
+    ranks = np.argsort(numbered)
     begins = np.arange(orders, dtype=np.uint64) * np.uint64(2 ** 64 // orders)
-    first = np.searchsorted(ranked, begins)
-    picked = ranked[(first[:, None] + np.arange(min(chosen, count))) % count]
-    places = np.sort(picked & ((np.uint64(1) << bits) - np.uint64(1)), axis=1).astype(np.int64)
+    first = np.searchsorted(numbered, begins, sorter=ranks)
+    picked = ranks[(first[:, None] + np.arange(min(chosen, count))) % count]
+    places = np.sort(order[picked], axis=1)
     entries = np.zeros(orders, np.uint64)
     for column in grams[places].T:
         entries = mix(entries * ODD + column)

@@ -158,6 +158,13 @@ def test_fingerprints_tell_edits_from_other_texts(docs):
     assert rows[12].edited == TEXTS[12][:-quarter] + TEXTS[13][:quarter]
 
 
+def test_near_copies_of_other_lengths_have_like_fingerprints():
+    text = " ".join(RNG.choices(WORDS, k=400))
+    for length in (520, 1030, 2050):
+        near = fingerprints.likeness(fingerprints.fingerprint(text[:length]), fingerprints.fingerprint(text[:length + 10]))
+        assert near > 0.8
+
+
 def test_toxicity_separates_held_out_texts():
     def text(bad):
         return " ".join([*RNG.choices(WORDS, k=40), *(["vilest", "grotty"] if bad else []), *RNG.choices(WORDS, k=9)])
