@@ -32,9 +32,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents without passages that an earlier one holds. One that keeps less than
-    a fifth of its words was a copy; its scraps go with the rest."""
-    cleaned = remove_repeated_passages(docs).where("n_removed = 0 or 5 * (n_compared - n_removed) >= n_compared")
+    """Documents without passages that an earlier one holds; those with nothing else go."""
+    cleaned = remove_repeated_passages(docs).where("n_removed = 0 or n_removed < n_compared")
     return _with_lengths(cleaned, docs.columns)
 
 

@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from coldchain.llm import (byte_bpe, fingerprints, jaccard_join, line_dedup, packing, piece_bpe, quality, secrets,
                            sharding, toxicity)
 
@@ -108,6 +109,14 @@ def test_passage_goes_wherever_sentences_end(spark):
     assert _without_repeats(spark, texts) == [texts[0], "two two two", texts[2]]
 
 
+def test_pipeline_keeps_few_own_words_beside_a_long_passage(spark):
+    own = " ".join(RNG.choices(WORDS, k=30))
+    texts = [LONG, f"{LONG} {own}", LONG]
+    frame = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.line_dedup(spark, frame, "").orderBy("doc_id").collect()
+    assert [tuple(r) for r in kept] == [(0, LONG, len(LONG)), (1, own, len(own))]
+
+
 def test_shards_keep_copies_together_and_number_slots(docs):
     rows = sharding.shard_documents(docs, shards=3).collect()
     assert len({r.shard for r in rows if r.doc_id in (4, 5)}) == 1
