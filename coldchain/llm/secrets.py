@@ -81,24 +81,42 @@ def assignments(text: str):
             yield before[1], terms
 
 
+def joined_literals(parts: list, repeats: int = 64) -> list[tuple[str, int, int]]:
+    """The literals of nested ``parts`` in order. After the first ``repeats`` of them, a
+    part that came up before is skipped, as names joined with themselves grow without end."""
+    literals, seen, ahead = [], set(), parts[::-1]
+    while ahead:
+        part = ahead.pop()
+        if len(literals) >= repeats and id(part) in seen:
+            continue
+        seen.add(id(part))
+        if isinstance(part, list):
+            ahead += part[::-1]
+        else:
+            literals.append(part)
+    return literals
+
+
 def literal_spans(text: str, threshold: float = 0.45) -> list[tuple[str, int, int]]:
     """Spans of literals that reach a sensitive name, directly or through constants.
 
     Constants are carried in text order, so a name stands for its latest value."""
-    constants: dict[str, list[tuple[str, int, int]]] = {}
+    constants: dict[str, list] = {}  # literals and the values of other constants
     found = set()
     for name, terms in assignments(text):
-        literals = []
+        parts = []
         for value, start, *rest in terms:
             if value in constants and not (rest[1:] and rest[1]):
-                literals += constants[value]
+                parts += [constants[value]] if constants[value] else []
             elif start is not None:
-                literals.append((value, start, rest[0]))
-        literals = literals[:64]
-        constants[name] = literals
+                parts.append((value, start, rest[0]))
+        constants[name] = parts
         sensitivity = name_score(name)
+        if not sensitivity:
+            continue
+        literals = joined_literals(parts)
         # Joined literals are one secret: judged together, reported one by one.
-        if sensitivity and sensitivity * literal_score("".join(v for v, _, _ in literals)) >= threshold:
+        if sensitivity * literal_score("".join(v for v, _, _ in literals)) >= threshold:
             found.update(("literal", start, end) for _, start, end in literals if end > start)
     return list(found)
 

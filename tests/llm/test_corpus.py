@@ -167,6 +167,12 @@ def test_fingerprints_tell_edits_from_other_texts(docs):
     assert rows[12].edited == TEXTS[12][:-quarter] + TEXTS[13][:quarter]
 
 
+def test_secrets_of_many_pieces_are_found_whole():
+    pieces = [f"p{i}X" for i in range(100)]  # made up for this test
+    text = "k = " + " + ".join(f'"{p}"' for p in pieces) + "\n" + "k = k + k\n" * 40 + "password = k\n"
+    assert [text[a:b] for _, a, b in secrets.secret_spans(text)] == pieces
+
+
 def test_near_copies_of_other_lengths_have_like_fingerprints():
     text = " ".join(RNG.choices(WORDS, k=400))
     for length in (520, 1030, 2050):
