@@ -63,11 +63,9 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 14,
     return [t - r for t, r in zip(logs(counts(trusted)), logs(counts(docs)))]
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, max_documents: int = 10_000) -> DataFrame:
-    """At most ``max_documents`` of the documents labelled good, chosen by a hash."""
-    ids = labels.where("quality = 1 and doc_id is not null").select("doc_id")
-    # max_documents ids are small enough to broadcast at any input size.
-    return docs.join(F.broadcast(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)), "doc_id", "left_semi")
+def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All documents labelled good."""
+    return docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
 
 
 def judge_quality(docs: DataFrame, weights: list[float], threshold: float = -0.15,

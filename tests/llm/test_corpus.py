@@ -151,6 +151,12 @@ def test_quality_measures_match_brute_force(spark):
             len(lines) - len(set(lines)), len(repeated))
 
 
+def test_all_documents_labelled_good_are_trusted(spark):
+    frame = spark.range(10_100).selectExpr("id as doc_id", "'a' as text")
+    labels = frame.selectExpr("doc_id", "if(doc_id < 10050, 1, 0) as quality")
+    assert quality.trusted_documents(frame, labels).count() == 10_050
+
+
 def test_secrets_follow_constants_and_are_masked():
     text = 'k = "Zx81-qpLm-77Wd"\npassword = k\nnote: hello\napi_key=abcdef123'
     assert [(kind, text[a:b]) for kind, a, b in secrets.secret_spans(text)] == [
