@@ -9,11 +9,12 @@ one. Escaped content holds no mark, so this ends. All of it is built-in SQL func
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
-GRAMMAR = r"(?s)<\|turn\|>(.*?)<\|text\|>(.*?)<\|end\|>"
 TARGET_ROLE = "assistant"
 
 
@@ -40,8 +41,10 @@ def formatted_text(segments: Column) -> Column:
 
 def parse(formatted: Column) -> Column:
     """The turns (``role``, ``text``) that a formatted text holds."""
-    parts = [F.regexp_extract_all(formatted, F.lit(GRAMMAR), F.lit(group)) for group in (1, 2)]
-    return F.zip_with(*parts, lambda role, text: F.struct(unescape(role).alias("role"), unescape(text).alias("text")))
+    turns = F.filter(F.split(formatted, re.escape(END)), lambda part: part != "")
+    parts = F.transform(turns, lambda part: F.split(part, re.escape(TEXT), 2))
+    return F.transform(parts, lambda part: F.struct(
+        unescape(F.replace(part[0], F.lit(TURN), F.lit(""))).alias("role"), unescape(F.get(part, F.lit(1))).alias("text")))
 
 
 def loss_text(segments: Column) -> Column:
