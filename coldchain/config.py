@@ -40,6 +40,20 @@ PROMOTIONS = "card_promotions"
 DROPS = "inventory_drops"
 BUNDLES = "result_bundles"
 
+# Columns of the raw feeds that every run starts from.
+FEED_COLUMNS = {
+    SALES: "product_id string, product_name string, catagory string, supplier_id string, stock_quantity bigint, "
+           "reorder_level bigint, unit_price string, date_received string, expiration_date string, "
+           "warehouse_location string, status string",
+    INVENTORY: "date string, store_id string, product_id string, category string, region string, inventory_level bigint, "
+               "units_sold bigint, units_ordered bigint, demand_forecast double, price double, discount bigint, "
+               "weather_condition string, holiday_promotion bigint, competitor_pricing double, seasonality string, "
+               "file_name string",
+    WEATHER: "date string, meantemp double, humidity double, wind_speed double, meanpressure double, source_file string",
+    PROMOTIONS: "customer_id bigint, resp bigint, card_tenure double, risk_score double, num_promoted bigint, "
+                "avg_bal double, geo_group string, res_type string",
+}
+
 # Header of a daily inventory chunk file, in file order, and the column name
 # each header field maps to.
 CHUNK_HEADER = (

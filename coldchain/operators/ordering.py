@@ -71,13 +71,13 @@ def rank_aligned_fact(sales: DataFrame, inventory: DataFrame, weather: DataFrame
     return joined.join(w, "row_id", "left").withColumn("predicted_waste_risk", waste_risk())
 
 
-def position_aligned_pairs(left: DataFrame, right: DataFrame, left_order=None, right_order=None) -> DataFrame:
+def position_aligned_pairs(left: DataFrame, right: DataFrame, left_order=None, right_order=None,
+                           prefix: str = "right_") -> DataFrame:
     """Pair the n-th row of ``left`` with the n-th row of ``right`` (each in its
-    given order, default all columns), cut to the shorter side. Columns of
-    ``right`` that clash with ``left`` get the prefix ``right_``."""
-    lnum = with_row_id(left, left_order)
-    rnum = with_row_id(right, right_order)
+    given order, default all columns), cut to the shorter side, as ``position`` and both
+    sides' columns. Columns of ``right`` that clash with ``left`` get ``prefix``."""
     clash = set(left.columns)
-    rnum = rnum.select("row_id", *[F.col(c).alias(f"right_{c}" if c in clash else c)
-                                   for c in right.columns])
-    return lnum.join(rnum, "row_id", "inner")
+    lnum = with_row_id(left, left_order, name="position")
+    rnum = with_row_id(right, right_order, name="position").withColumnsRenamed(
+        {c: f"{prefix}{c}" for c in right.columns if c in clash})
+    return lnum.join(rnum, "position", "inner")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coldchain.functions.dates import parse_mdy_date
 from coldchain.operators import clean
 from coldchain.operators import inventory as inv
 from coldchain.operators.ordering import position_aligned_pairs, rank_aligned_fact, with_row_id
@@ -221,14 +222,14 @@ def rank_aligned_join(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def position_aligned_join(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Perishable sales and inventory rows paired by position (sales in receipt
-    order, inventory in chunk order), cut to the shorter side."""
+    """Every sales and inventory row, paired by ``position`` because product ids can't be
+    matched: sales by receipt date, inventory by chunk file, then by all columns. Cut to
+    the shorter side; all columns stay as they are."""
     ctx = context(spark, source_dir)
-    sales = clean.perishable_sales(ctx.sales())
-    inventory = clean.perishable_inventory(ctx.inventory())
-    return position_aligned_pairs(sales, inventory,
-                                  ["date_received"] + [c for c in sales.columns if c != "date_received"],
-                                  ["file_name"] + [c for c in inventory.columns if c != "file_name"])
+    sales, inventory = ctx.sales(), ctx.inventory()
+    dated = sales.withColumn("_received", parse_mdy_date("date_received"))
+    return position_aligned_pairs(dated, inventory, ["_received", *sales.columns], ["file_name", *inventory.columns],
+                                  prefix="inventory_").drop("_received")
 
 
 _INVENTORY_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in (
@@ -238,3 +239,14 @@ _INVENTORY_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in (
 
 GLOBAL_ROW_NUMBERS_SQL = f"""
 SELECT row_number() OVER (ORDER BY {_INVENTORY_ORDER}) AS row_id, * FROM store_inventory"""
+
+
+_SALES_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in (
+    mdy_date("date_received"), "product_id", "product_name", "catagory", "supplier_id", "stock_quantity", "reorder_level",
+    "unit_price", "date_received", "expiration_date", "warehouse_location", "status"))
+
+POSITION_ALIGNED_SQL = f"""
+WITH s AS (SELECT row_number() OVER (ORDER BY {_SALES_ORDER}) AS position, * FROM grocery_sales),
+i AS (SELECT row_number() OVER (ORDER BY file_name, {_INVENTORY_ORDER}) AS position,
+             * RENAME (product_id AS inventory_product_id) FROM store_inventory)
+SELECT * FROM s JOIN i USING (position)"""

@@ -127,7 +127,7 @@ def reorder_cost_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     categories = inputs.weighted().groupBy("product_id").agg(F.min("category").alias("category"))
     optimal = F.col("reorder_status") == "optimal"
     cost = F.when(optimal, F.col("recommended_reorder") * F.col("mean_temp"))
-    return _reorders(inputs).join(categories, "product_id").groupBy("category").agg(
+    return product_reorders(inputs).join(categories, "product_id").groupBy("category").agg(
         F.count("*").alias("products"),
         F.coalesce(F.sum("recommended_reorder"), F.lit(0)).cast("bigint").alias("reorder_units"),
         F.coalesce(F.sum(cost), F.lit(0.0)).cast("double").alias("reorder_cost"),
@@ -196,20 +196,20 @@ def inventory_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return views.weighted_inventory_kpis(inputs.weighted(), inputs.dim_products())
 
 
-def _reorders(inputs: StarInputs) -> DataFrame:
+def product_reorders(inputs: StarInputs) -> DataFrame:
     return reorder.recommend_reorders_from_sums(star.weighted_reorder_inputs(inputs.weighted()))
 
 
 def reorder_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reorder recommendations with product names."""
     inputs = StarInputs(context(spark, source_dir))
-    return views.reorder_view(_reorders(inputs), inputs.dim_products())
+    return views.reorder_view(product_reorders(inputs), inputs.dim_products())
 
 
 def reorder_chart_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean stock and recommended reorder of the first ten named reorder rows."""
     inputs = StarInputs(context(spark, source_dir))
-    return views.reorder_chart_data(views.reorder_view(_reorders(inputs), inputs.dim_products()))
+    return views.reorder_chart_data(views.reorder_view(product_reorders(inputs), inputs.dim_products()))
 
 
 def alerts_view(spark: SparkSession, source_dir: str) -> DataFrame:

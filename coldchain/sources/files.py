@@ -4,21 +4,51 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Values are written as they are: white space is kept, and quotes are doubled.
 EXACT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+BROADCAST_FILES = 100_000  # headers that are sent to all executors; those of more files are joined by a shuffle
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read headered CSV. With a schema nothing is inferred; without one, types
-    are inferred (an extra pass over the data, so pass a schema in production)."""
-    reader = spark.read.option("header", True).option("enforceSchema", False)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """All headered CSV files in and below ``folder`` as one table with the columns of ``schema``.
+
+    Columns are matched by header name, so each file may have them in an order of its own.
+    Text stays as it is, white space, quotes and line ends included; only empty text becomes
+    null. No file at all is an error, and so are a file without all columns in its header, a
+    row with more or fewer values, and a value that is not of its type. A file is
+    read by one task, because quoted values may hold line ends.
+    """
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    cells = [f"_c{k}" for k in range(len(columns))]
+    reader = spark.read.options(**EXACT | {"header": False}, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
+    try:
+        found = reader.schema(", ".join(f"{c} string" for c in cells)).csv(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"no folder {folder}") from error
+    if not found.inputFiles():
+        raise FileNotFoundError(f"no file in {folder}")
+    rows = found.select(F.array(*cells).alias("cells"), F.col("_metadata.file_path").alias("file"))
+    is_header = F.array_sort("cells") == F.array(*[F.lit(name) for name in sorted(columns.names)])
+    # One small row per file: where each column stands in it.
+    headers = rows.where(is_header).groupBy("file").agg(F.first("cells").alias("names"))
+    places = headers.select("file", F.struct(*[
+        (F.array_position("names", name) - 1).cast("int").alias(name) for name in columns.names]).alias("place"))
+    if places.count() <= BROADCAST_FILES:
+        places = F.broadcast(places)
+
+    def value(field):
+        text = F.nullif(F.get("cells", F.coalesce(F.col(f"place.{field.name}"), F.raise_error(
+            F.concat(F.lit("no header with all columns in "), "file")).cast("int"))), F.lit(""))
+        typed = text.try_cast(field.dataType)
+        wrong = F.raise_error(F.concat(F.lit(f"not a {field.dataType.simpleString()} in {field.name}: "), text))
+        return F.when(text.isNull() | typed.isNotNull(), typed).otherwise(wrong.cast(field.dataType)).alias(field.name)
+
+    return rows.where(~is_header).join(places, "file", "left").select(*[value(field) for field in columns])
 
 
 def read_chunks(spark: SparkSession, folder: str, pattern: str,

@@ -15,6 +15,12 @@ def test_global_row_numbers_match_reference(spark, scale):
     assert_same_rows(reports.global_row_numbers(spark, folder), reports.GLOBAL_ROW_NUMBERS_SQL, folder)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_position_aligned_join_matches_reference(spark, scale):
+    folder = data_dir(scale)
+    assert_same_rows(reports.position_aligned_join(spark, folder), reports.POSITION_ALIGNED_SQL, folder)
+
+
 @pytest.mark.parametrize("partitions", [1, 3, 16])
 def test_row_ids_do_not_depend_on_partitioning(spark, partitions):
     rows = [(k % 5, None if k % 7 == 0 else f"v{k % 3}") for k in range(200)]
