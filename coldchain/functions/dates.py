@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 # yyyy-MM-dd.
 ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-# A chunk or result file name ends with its day: ..._yyyy-MM-dd.ext
-FILE_DAY_PATTERN = r"_([0-9]{4}-[0-9]{2}-[0-9]{2})\.[A-Za-z]+$"
+# A chunk or result file name ends with its day: yyyy-MM-dd.ext
+FILE_DAY_PATTERN = r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.[A-Za-z]+$"
 
 
 def _col(c) -> Column:

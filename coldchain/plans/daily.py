@@ -19,7 +19,7 @@ from coldchain.plans.context import context
 from coldchain.plans.reference_sql import REORDERS_CTE, STAR_WITH, tenure_bin_sql
 from coldchain.plans.star import StarInputs, build_star_schema
 from coldchain.sources import bundles as bundle_io
-from coldchain.sources.lake import overwrite_counting, overwrite_table, append_table
+from coldchain.sources.lake import append_table, overwrite_counting, overwrite_table, replace_table
 from coldchain.sources.tables import read_table, read_table_if_present
 from coldchain.streaming import jobs as streams
 
@@ -35,7 +35,8 @@ def insights_over_fact(spark: SparkSession, fact: DataFrame, store: str,
     root = store.rstrip("/")
     overwrite_table(reorder.recommend_reorders(fact), f"{root}/optimized_reorders")
     reorders = read_table(spark, f"{root}/optimized_reorders")
-    alert_rows = overwrite_counting(star.low_stock_alerts(fact), f"{root}/alerts")
+    replace_table(star.low_stock_alerts(fact), f"{root}/alerts")
+    alert_rows = read_table(spark, f"{root}/alerts").count()
     overwrite_table(quality.validate_fact(fact), f"{root}/quality_report")
     passed = quality.enforce(read_table(spark, f"{root}/quality_report"), raise_on_failure)
     summary = reorder.reorder_summary(reorders)

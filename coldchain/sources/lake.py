@@ -1,9 +1,8 @@
 """Writing stored tables: overwrite, append, replace and key-based merges.
 
 Every writer runs on the executors (``DataFrameWriter``); nothing is collected.
-A merge reads the table it rewrites, so it first cuts lineage with a reliable
-``checkpoint()`` (in the session's checkpoint folder) and only then overwrites:
-an overwrite must never target a path the same plan is still reading.
+Replaced and merged tables keep their versions (see ``versions``): the last one stays
+readable until the new one is complete, and ``read_table`` finds the current one.
 """
 
 from __future__ import annotations
@@ -12,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldchain.session import ensure_checkpoint_dir
-from coldchain.sources.tables import read_table, read_table_if_present
+from coldchain.sources.tables import ROWS, read_table
+from coldchain.sources.versions import VersionedStore
 
 
 def table_path(root: str, name: str) -> str:
@@ -36,15 +36,18 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=No
     writer.save(path)
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Clear the table, then insert the new rows (the alerts table)."""
-    overwrite_table(df, path, fmt)
+def replace_table(df: DataFrame, path: str) -> None:
+    """Clear the table, then insert the new rows (the alerts table). A write that stops
+    half-way leaves the old rows."""
+    VersionedStore(df.sparkSession, path).replace({ROWS: df})
 
 
 def overwrite_counting(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> int:
-    """Overwrite ``path`` and return the number of rows written, counted on the
-    stored table (for Parquet the count comes from file footers)."""
+    """Overwrite ``path`` and return the number of rows written: as the footers of Parquet
+    files say, or the lines of JSON files, whose records are not parsed again."""
     overwrite_table(df, path, fmt, partition_by)
+    if fmt == "json":
+        return df.sparkSession.read.text(path).count()
     return df.sparkSession.read.schema(df.schema).format(fmt).load(path).count()
 
 
@@ -55,48 +58,24 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, fmt: str = "pa
     return read_table(spark, path, fmt)
 
 
-def merge_replace_by_key(spark: SparkSession, updates: DataFrame, path: str, key: str,
-                         replaced: DataFrame) -> DataFrame:
-    """Upsert by a group key: every key in ``replaced`` has all its rows replaced by
-    those in ``updates``, if any; other keys keep their rows.
-
-    Used for the fact store keyed by source bundle, so a refetched bundle
-    replaces rather than appends. Returns the stored table.
-    """
-    current = read_table_if_present(spark, path)
-    if current is None:
-        return write_and_read(spark, updates, path)
-    kept = current.join(replaced.select(key).distinct(), key, "left_anti")
-    merged = kept.unionByName(updates.select(*current.columns))
-    ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    return write_and_read(spark, merged, path)
-
-
 def merge_latest_by_key(spark: SparkSession, updates: DataFrame, path: str, keys,
                         version_col: str) -> DataFrame:
     """Snapshot merge: insert new keys; replace a key's row only when the update
     has a strictly newer ``version_col``. Older readings never overwrite newer.
 
-    ``updates`` must hold at most one row per key. Returns the stored table.
+    ``updates`` must hold at most one row per key, and no null key. Only parts of the table
+    that hold changed keys are rewritten. Returns the stored table.
     """
-    keys = list(keys)
-    current = read_table_if_present(spark, path)
-    if current is None:
-        return write_and_read(spark, updates, path)
-    cur = current.alias("cur")
-    upd = updates.alias("upd")
-    cond = [F.col(f"cur.{k}").eqNullSafe(F.col(f"upd.{k}")) for k in keys]
-    joined = cur.join(upd, cond, "full_outer")
-    take_update = (F.col(f"cur.{keys[0]}").isNull() & F.col(f"upd.{keys[0]}").isNotNull()) | (
-        F.col(f"upd.{version_col}") > F.col(f"cur.{version_col}"))
-    merged = joined.select(*[
-        F.when(take_update, F.col(f"upd.{c}")).otherwise(F.col(f"cur.{c}")).alias(c)
-        for c in current.columns
-    ])
     ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    return write_and_read(spark, merged, path)
+    store, keys = VersionedStore(spark, path), list(keys)
+    if store.tables():
+        held = store.read(ROWS).select(*keys, F.col(version_col).alias("_held"))
+        updates = updates.join(held, keys, "left").where(
+            F.col("_held").isNull() | (F.col(version_col) > F.col("_held"))).drop("_held")
+    updates = updates.checkpoint()
+    if not store.tables() or not updates.isEmpty():
+        store.merge(updates.select(*keys), {ROWS: updates})
+    return store.read(ROWS)
 
 
 def publish_tables(spark: SparkSession, tables: dict, root: str, fmt: str = "parquet") -> DataFrame:

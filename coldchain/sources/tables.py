@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from coldchain.sources.versions import VersionedStore
+
+ROWS = "rows"  # the only table in the store of a table that keeps versions
+
 
 def feed_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
@@ -27,13 +31,16 @@ def read_feed_if_present(spark: SparkSession, source_dir: str, name: str) -> Dat
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Full scan of a stored table."""
+    """Full scan of a stored table, in its current version if it keeps versions."""
+    versions = VersionedStore(spark, path).tables() if fmt == "parquet" else {}
+    if ROWS in versions:
+        return VersionedStore(spark, path).rows(versions[ROWS])
     return spark.read.format(fmt).load(path)
 
 
 def read_table_if_present(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
     try:
-        return spark.read.format(fmt).load(path)
+        return read_table(spark, path, fmt)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None

@@ -7,7 +7,7 @@ processes only drop files not yet recorded in its checkpoint, and a restart on
 the same checkpoint adds nothing twice.
 
 * A chunk file may be delivered more than once; ``dropDuplicates('file_name')``
-  keeps its first delivery (the state holds one small entry per file name).
+  keeps its first delivery. The state holds one small entry per file name, on disk.
 * Lines are split and typed with built-in functions only; invalid lines go to a
   quarantine table with their file, line number, text and the reason.
 * Sinks are exactly-once: Spark's file sink, or ``foreachBatch`` writing each
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldchain import config
-from coldchain.functions.dates import ISO_PATTERN, parse_iso_date
+from coldchain.functions.dates import ISO_PATTERN, file_day, parse_iso_date
 
 DROP_SCHEMA = "file_name string, landed_at timestamp_ntz, body string"
 CHUNK_PREFIX = "inventory_chunk_"
@@ -112,3 +112,17 @@ def parse_drops(drops: DataFrame) -> DataFrame:
     """Typed lines (valid and invalid, see ``reason``) of each chunk file's first
     delivery. Works on a stream or a static frame."""
     return typed_lines(split_lines(first_deliveries(drops)))
+
+
+def late_lines(drops: DataFrame) -> DataFrame:
+    """Per landed file its ``lines`` and how many of them are dated before the file's day.
+
+    ``drops`` holds each file once. Files without a valid line have 0 lines; without a day in the
+    name none is late. ``max_days_late`` is null without a late line.
+    """
+    day = F.when(F.col("file_name").endswith(".csv"), file_day("file_name"))
+    late = F.datediff("file_day", "date")
+    counts = valid_rows(typed_lines(split_lines(drops))).select("file_name", "date", day.alias("file_day")).groupBy("file_name").agg(
+        F.count("*").alias("lines"), F.count_if(late > 0).alias("late_lines"), F.max(F.when(late > 0, late)).alias("max_days_late"))
+    return drops.select("file_name", day.alias("file_day")).join(counts, "file_name", "left").select(
+        "file_name", "file_day", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("lines", "late_lines")], "max_days_late")

@@ -16,13 +16,26 @@ from coldchain.operators.skew import salted_join
 from coldchain.plans.context import context
 from coldchain.plans.reference_sql import PERISHABLE_LIST, RISK, SALES_CTE, WEATHER_CTE
 from coldchain.sources.tables import read_table_if_present
+from coldchain.sources.versions import VersionedStore
 from coldchain.streaming import drops as d
 
+# Keeps state on the executors' disks, so that the names of all files seen need no memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+LATE_LINES_SCHEMA = "file_name string, file_day date, lines long, late_lines long, max_days_late int"
 EVENT_SCHEMA = "file string, data string"
 LINE_TYPES = ("string", "int", "date", "string", "string", "string", "string", "bigint", "bigint",
               "bigint", "double", "double", "bigint", "string", "bigint", "double", "string")
 
 
+def _drops(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stream of drop records, in a session of its own whose state lies on disk."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    for key in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
+        session.conf.set(key, spark.conf.get(key))
+    return d.read_drop_stream(session, source_dir)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -56,7 +69,7 @@ def stream_inventory_drops(spark: SparkSession, source_dir: str, store: str | No
     (file sink ``inventory_events``); a redelivered file adds no event."""
     ctx = context(spark, source_dir, store)
     out = ctx.path("stream/inventory_events")
-    events = d.chunk_events(d.read_drop_stream(spark, source_dir))
+    events = d.chunk_events(_drops(spark, source_dir))
     _run(events.writeStream.format("json").option("path", out)
          .option("checkpointLocation", ctx.path("stream/_checkpoints/inventory_events"))
          .trigger(availableNow=True).start())
@@ -69,7 +82,7 @@ def parse_inventory_drops(spark: SparkSession, source_dir: str, store: str | Non
     ctx = context(spark, source_dir, store)
     lines_path = ctx.path("stream/inventory_lines")
     quarantine_path = ctx.path("stream/inventory_quarantine")
-    typed = d.parse_drops(d.read_drop_stream(spark, source_dir))
+    typed = d.parse_drops(_drops(spark, source_dir))
     writer = _batch_folder_writer([(lines_path, d.valid_rows), (quarantine_path, d.quarantined_rows)])
     _run(typed.writeStream.foreachBatch(writer)
          .option("checkpointLocation", ctx.path("stream/_checkpoints/inventory_lines"))
@@ -91,7 +104,7 @@ def stream_units_by_store_day(spark: SparkSession, source_dir: str, store: str |
     totals, and a restart resumes from the checkpointed state."""
     ctx = context(spark, source_dir, store)
     out = ctx.path("stream/units_by_store_day")
-    valid = d.valid_rows(d.parse_drops(d.read_drop_stream(spark, source_dir)))
+    valid = d.valid_rows(d.parse_drops(_drops(spark, source_dir)))
     totals = valid.groupBy("date", "store_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum("units_sold"), F.lit(0)).cast("bigint").alias("units_sold"))
@@ -107,6 +120,28 @@ def stream_units_by_store_day(spark: SparkSession, source_dir: str, store: str |
         [], "date date, store_id string, lines bigint, units_sold bigint")
 
 
+def stream_late_lines(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Per landed chunk file, the streamed lines dated before the file's own day.
+
+    Each micro-batch adds the files that the table ``stream/late_lines`` doesn't hold yet, so
+    neither another delivery nor a replayed batch counts twice. The stream itself keeps no state."""
+    ctx = context(spark, source_dir, store)
+    counts = VersionedStore(spark, ctx.path("stream/late_lines"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        files = d.first_deliveries(batch)
+        if counts.tables():
+            files = files.join(counts.read("files").select("file_name"), "file_name", "left_anti")
+        found = d.late_lines(files)
+        if not found.isEmpty():
+            counts.merge(found.select("file_name"), {"files": found})
+
+    _run(_drops(spark, source_dir).writeStream.foreachBatch(add)
+         .option("checkpointLocation", ctx.path("stream/_checkpoints/late_lines"))
+         .trigger(availableNow=True).start())
+    return counts.read("files") if counts.tables() else spark.createDataFrame([], LATE_LINES_SCHEMA)
+
+
 ALERT_COLUMNS = ("file_name", "line_number", "product_id", "category", "date_received",
                  "stock_quantity", "units_sold", "weather_temp", "weather_humidity",
                  "predicted_waste_risk")
@@ -120,7 +155,7 @@ def stream_fact_alerts(spark: SparkSession, source_dir: str, store: str | None =
     Each micro-batch is joined as a table of its own, with hot products salted."""
     ctx = context(spark, source_dir, store)
     out = ctx.path("stream/alerts")
-    lines = d.valid_rows(d.parse_drops(d.read_drop_stream(spark, source_dir)))
+    lines = d.valid_rows(d.parse_drops(_drops(spark, source_dir)))
     lines = clean.filter_perishables(lines, "category").select(
         "file_name", "line_number", "product_id", "units_sold")
     sales = clean.perishable_sales(ctx.sales())
@@ -191,6 +226,13 @@ UNITS_BY_STORE_DAY_SQL = "WITH " + PARSED_LINES_CTE + """
 SELECT date, store_id, count(*) AS lines, coalesce(sum(units_sold), 0)::BIGINT AS units_sold
 FROM parsed GROUP BY date, store_id"""
 
+LATE_LINES_SQL = "WITH " + PARSED_LINES_CTE + """,
+days AS (SELECT DISTINCT file_name, TRY_CAST(regexp_extract(file_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})\\.csv$', 1) AS DATE) AS file_day
+         FROM inventory_drops)
+SELECT file_name, file_day, count(date) AS lines, count(*) FILTER (WHERE date < file_day) AS late_lines,
+       max(file_day - date) FILTER (WHERE date < file_day)::INT AS max_days_late
+FROM days LEFT JOIN parsed USING (file_name) GROUP BY ALL"""
+
 STREAM_ALERTS_SQL = "WITH " + ",".join([SALES_CTE, WEATHER_CTE, PARSED_LINES_CTE]) + f""",
 receipts AS (
   SELECT s.product_id, s.category, s.date_received, s.stock_quantity,

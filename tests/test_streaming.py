@@ -10,6 +10,7 @@ CASES = [
     ("events", jobs.stream_inventory_drops, jobs.CHUNK_EVENTS_SQL),
     ("lines", jobs.parse_inventory_drops, jobs.PARSED_LINES_SQL),
     ("units", jobs.stream_units_by_store_day, jobs.UNITS_BY_STORE_DAY_SQL),
+    ("late", jobs.stream_late_lines, jobs.LATE_LINES_SQL),
     ("alerts", jobs.stream_fact_alerts, jobs.STREAM_ALERTS_SQL),
 ]
 
@@ -59,3 +60,9 @@ def test_table_folder_of_part_files_is_read_incrementally(spark, store, tmp_path
     assert jobs.stream_inventory_drops(spark, folder, store).count() == 2
     assert jobs.parse_inventory_drops(spark, folder, store).count() == 3
     assert jobs.stream_units_by_store_day(spark, folder, store).first().lines == 3
+    assert jobs.stream_late_lines(spark, folder, store).count() == 3
+    _land(spark, folder, "inventory_chunk_2_2023-01-03.csv", [LINE.format(5, 1, "")])  # delivered again
+    _land(spark, folder, "inventory_chunk_3_2023-01-09.csv", [])
+    late = {r.file_name: (r.lines, r.late_lines, r.max_days_late) for r in jobs.stream_late_lines(spark, folder, store).collect()}
+    assert late == {"inventory_chunk_1_2023-01-02.csv": (1, 0, None), "other.csv": (1, 0, None),
+                    "inventory_chunk_2_2023-01-03.csv": (1, 1, 1), "inventory_chunk_3_2023-01-09.csv": (0, 0, None)}
