@@ -35,23 +35,25 @@ def byte_symbols() -> dict[str, int]:
 
 @dataclass
 class Vocabulary:
-    """``ranks``: token bytes to id. ``special``: added token strings to id."""
+    """``ranks``: token bytes to id. ``special``: added token strings to id. ``stored``: the file's text."""
 
     ranks: dict[bytes, int]
     merges: list[tuple[int, int, int]]  # left id, right id, merged id, by rank
     special: dict[str, int]
+    stored: str = ""
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
     """Read a byte-level BPE ``.json`` file, by default that of ``$TOKENIZER_DIR``."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
-        stored = json.load(file)
+        text = file.read()
+    stored = json.loads(text)
     ids, symbols = stored["model"]["vocab"], byte_symbols()
     special = {t["content"]: t["id"] for t in stored["added_tokens"]}
     pairs = [m.split(" ") if isinstance(m, str) else m for m in stored["model"]["merges"]]
     return Vocabulary({bytes(symbols[c] for c in token): i for token, i in ids.items() if token not in special},
-                      [(ids[a], ids[b], ids[a + b]) for a, b in pairs], special)
+                      [(ids[a], ids[b], ids[a + b]) for a, b in pairs], special, text)
 
 
 class ArrayMerger:

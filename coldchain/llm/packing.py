@@ -16,6 +16,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from coldchain.llm.byte_bpe import PRE_TOKENS, Vocabulary, load_vocabulary
 from coldchain.llm.texts import read_documents, utf8_texts
@@ -47,6 +48,23 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
     return bins, offsets
 
 
+class Encoder:
+    """Token ids of whole texts. The fast library's pattern engine gives up on very long
+    white space; such texts go to the vocabulary's own library."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary, self.own = vocabulary, None
+        self.fast = tiktoken.Encoding("documents", pat_str=PRE_TOKENS, mergeable_ranks=vocabulary.ranks,
+                                      special_tokens=vocabulary.special)
+
+    def encode(self, text: str) -> list[int]:
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:
+            self.own = self.own or Tokenizer.from_str(self.vocabulary.stored)
+            return self.own.encode(text, add_special_tokens=False).ids
+
+
 def tokenized_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int,
                      keep_ids: bool) -> DataFrame:
     """Each document's ids and ``end_id`` after them, cut into pieces of at most
@@ -55,13 +73,11 @@ def tokenized_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches):
-        known = shared.value
-        encoder = tiktoken.Encoding("documents", pat_str=PRE_TOKENS, mergeable_ranks=known.ranks,
-                                    special_tokens=known.special)
+        encoder = Encoder(shared.value)
         for batch in batches:
             rows, starts, lengths, sums, totals, kept = [], [], [], [], [], []
             for row, text in enumerate(utf8_texts(batch, "text")):
-                ids = np.array([*encoder.encode(text.decode(), allowed_special="all"), end_id], "<u4")
+                ids = np.array([*encoder.encode(text.decode()), end_id], "<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start:start + capacity].tobytes()
                     rows.append(row)

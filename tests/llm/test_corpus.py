@@ -71,6 +71,16 @@ def test_packing_places_every_token_once(docs):
     assert bpe.special
 
 
+def test_ids_of_very_long_white_space_match_the_library(spark):
+    import os
+    text = "a" + " " * 1_000_000 + "b\n"
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = [*library.encode(text, add_special_tokens=False).ids, 1]
+    rows = packing.pack_documents(spark.createDataFrame([(3, text)], "doc_id long, text string"), keep_ids=True).collect()
+    found = b"".join(r.ids for r in sorted(rows, key=lambda r: r.start))
+    assert np.frombuffer(found, "<u4").tolist() == ids
+
+
 def test_similar_documents_match_brute_force(docs):
     sets = [set(zip(*[(t or "").lower().split()[k:] for k in range(3)])) or ({t} if (t or "").split() else set())
             for t in TEXTS]
