@@ -64,8 +64,9 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 14,
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """All documents labelled good."""
-    return docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    """All documents labelled good. Labels grow with the documents, so both are dealt by id."""
+    good = labels.where("quality = 1").select("doc_id")
+    return docs.join(good.hint("shuffle_hash"), "doc_id", "left_semi")
 
 
 def judge_quality(docs: DataFrame, weights: list[float], threshold: float = -0.15,
