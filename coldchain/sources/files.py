@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 # Values are written as they are: white space is kept, and quotes are doubled.
 EXACT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -41,14 +41,19 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
     if places.count() <= BROADCAST_FILES:
         places = F.broadcast(places)
 
-    def value(field):
-        text = F.nullif(F.get("cells", F.coalesce(F.col(f"place.{field.name}"), F.raise_error(
-            F.concat(F.lit("no header with all columns in "), "file")).cast("int"))), F.lit(""))
-        typed = text.try_cast(field.dataType)
-        wrong = F.raise_error(F.concat(F.lit(f"not a {field.dataType.simpleString()} in {field.name}: "), text))
-        return F.when(text.isNull() | typed.isNotNull(), typed).otherwise(wrong.cast(field.dataType)).alias(field.name)
+    unknown = F.raise_error(F.concat(F.lit("no header with all columns in "), "file")).cast("array<string>")
+    known = rows.where(~is_header).join(places, "file", "left").select(
+        F.when(F.col("place").isNull(), unknown).otherwise(F.col("cells")).alias("cells"), "place")
+    texts = known.select(*[F.nullif(F.get("cells", f"place.{name}"), F.lit("")).alias(name) for name in columns.names])
 
-    return rows.where(~is_header).join(places, "file", "left").select(*[value(field) for field in columns])
+    def typed(field):
+        if field.dataType == StringType():
+            return F.col(field.name)
+        value, kind = F.col(field.name).try_cast(field.dataType), field.dataType.simpleString()
+        wrong = F.raise_error(F.concat(F.lit(f"not a {kind} in {field.name}: "), field.name)).cast(field.dataType)
+        return F.when(F.col(field.name).isNull() | value.isNotNull(), value).otherwise(wrong).alias(field.name)
+
+    return texts.select(*[typed(field) for field in columns])
 
 
 def read_chunks(spark: SparkSession, folder: str, pattern: str,
