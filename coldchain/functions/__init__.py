@@ -8,10 +8,10 @@ from coldchain.functions.numeric import (
 )
 from coldchain.functions.risk import stock_risk, waste_risk
 from coldchain.functions.bins import equal_width_bin
-from coldchain.functions.text import blank_nulls, json_envelope
+from coldchain.functions.text import blank_nulls
 
 __all__ = [
     "file_day", "format_iso", "parse_iso_date", "parse_mdy_date", "week_start",
     "exact_reorder_quantity", "nan_to_null", "to_double", "to_long",
-    "stock_risk", "waste_risk", "equal_width_bin", "blank_nulls", "json_envelope",
+    "stock_risk", "waste_risk", "equal_width_bin", "blank_nulls",
 ]

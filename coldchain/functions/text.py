@@ -1,8 +1,8 @@
-"""Text rendering for exports and events."""
+"""Text rendering for exports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,8 +17,3 @@ def blank_nulls(df: DataFrame, cols=None) -> DataFrame:
         (F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) if c in cols else F.col(c))
         for c in df.columns
     ])
-
-
-def json_envelope(file_col="file", data_col="data") -> Column:
-    """One JSON event ``{"file": ..., "data": ...}`` per chunk file."""
-    return F.to_json(F.struct(F.col(file_col).alias("file"), F.col(data_col).alias("data")))

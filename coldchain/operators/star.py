@@ -130,10 +130,6 @@ def weighted_fact(sales_weather: DataFrame, inventory: DataFrame) -> DataFrame:
     return sales_weather.join(inventory_by_product(inventory), "product_id", "inner")
 
 
-def fact_row_count(weighted: DataFrame) -> DataFrame:
-    return weighted.agg(F.coalesce(F.sum("inv_rows"), F.lit(0)).alias("fact_rows"))
-
-
 def weighted_dim_dates(weighted: DataFrame) -> DataFrame:
     return dim_dates(weighted)
 

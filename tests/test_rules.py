@@ -5,15 +5,19 @@ pandas.cut and pandas ffill."""
 import math
 
 import pandas as pd
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from coldchain.functions.bins import equal_width_bin
 from coldchain.functions.dates import parse_mdy_date
 from coldchain.functions.risk import stock_risk, waste_risk
+from coldchain.functions.text import blank_nulls
 from coldchain.operators import clean, quality, reorder, star
-from coldchain.sources.lake import replace_table
+from coldchain.sources.bundles import load_bundle, write_bundle
+from coldchain.sources.lake import append_table, replace_table
 from coldchain.sources.tables import read_table
 
 
@@ -154,3 +158,30 @@ def test_replace_with_empty_leaves_readable_table(spark, tmp_path):
     replace_table(spark.createDataFrame([(1,)], "a int"), path)
     replace_table(spark.createDataFrame([], "a int"), path)
     assert read_table(spark, path).count() == 0
+
+
+def test_appended_rows_add_up(spark, tmp_path):
+    path = str(tmp_path / "log")
+    for _ in range(2):
+        append_table(spark.createDataFrame([(1,), (2,)], "a int"), path)
+    assert sorted(r.a for r in read_table(spark, path).collect()) == [1, 1, 2, 2]
+
+
+def test_blank_nulls_writes_missing_values_as_empty_text(spark):
+    df = spark.createDataFrame([(None, None, None), (1, " x", 2.5)], "a int, b string, c double")
+    assert [tuple(r) for r in blank_nulls(df).collect()] == [("", "", ""), ("1", " x", "2.5")]
+    assert [tuple(r) for r in blank_nulls(df, ["b"]).collect()] == [(None, "", None), (1, " x", 2.5)]
+
+
+def test_available_columns_are_selected_and_missing_ones_fail_when_strict(spark):
+    df = spark.createDataFrame([(1, 2)], "b int, a int")
+    assert clean.select_available(df, ["a", "b", "c"]).columns == ["a", "b"]
+    with pytest.raises(AnalysisException):
+        clean.select_available(df, ["a", "c"], strict=True)
+
+
+def test_exported_bundle_reads_back_and_is_counted(spark, tmp_path):
+    fact = spark.createDataFrame([("P1", "two\nlines"), ("P2", None)], "Product_ID string, note string")
+    report = write_bundle(spark, {"fact": fact}, str(tmp_path), "ok").first()
+    assert (report.fact_records, report.dim_date_records) == (2, 0)
+    assert sorted(r.Product_ID for r in load_bundle(spark, str(tmp_path))["fact"].collect()) == ["P1", "P2"]
