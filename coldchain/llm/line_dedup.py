@@ -1,21 +1,23 @@
 """Removal of passages that an earlier document holds already.
 
-A passage is repeated if an earlier document holds all of its windows of ``min_words``
-words. To look up few windows, each is first known by its anchor: the shorter run of
-words in it whose hash is smallest. Equal windows have equal anchors, wherever they
-stand, and neighbouring windows mostly share one. Only windows whose anchor occurs in
-several documents are then looked up themselves, each for the first document that
-holds it, and the later ones lose its words.
+Overlapping documents are found by what they share. Each window of ``min_words`` words
+is first known by its anchor, the shorter run of words in it whose hash is smallest:
+equal windows have equal anchors, wherever they stand, and neighbouring windows mostly
+share one. Windows whose anchor occurs in several documents are then looked up
+themselves, each for the first document that holds it and its place there. A later
+document is aligned with each of these partners by patience sorting, and loses the
+blocks they have in common, those in another order too.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldchain.llm.texts import ODD, hashed_words, likely_among, mix, read_documents, utf8_texts
@@ -50,14 +52,51 @@ def window_anchors(words: np.ndarray, min_words: int) -> np.ndarray:
     return least
 
 
-def repeated_blocks(words: np.ndarray, repeated: np.ndarray, min_words: int) -> list[tuple[int, int]]:
-    """Word ranges made of windows whose hashes are in ``repeated``."""
-    places = np.flatnonzero(np.isin(hashed_runs(words, min_words), repeated))
-    if not len(places):
-        return []
-    gaps = np.flatnonzero(np.diff(places) > min_words)
-    starts, ends = places[np.append(0, gaps + 1)], places[np.append(gaps, len(places) - 1)] + min_words
-    return list(zip(starts.tolist(), ends.tolist()))
+def common_blocks(own: np.ndarray, theirs: np.ndarray) -> list[tuple[int, int, int]]:
+    """Blocks ``(own start, their start, windows)`` of equal windows that follow each other
+    in both documents, from the places of each pair of equal windows in text order."""
+    breaks = np.flatnonzero((np.diff(own) != 1) | (np.diff(theirs) != 1)) + 1
+    starts = np.append(0, breaks)
+    sizes = np.diff(np.append(starts, len(own)))
+    return list(zip(own[starts].tolist(), theirs[starts].tolist(), sizes.tolist()))
+
+
+def patience_chains(blocks: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int]]]:
+    """Deal blocks into the fewest chains whose blocks stand in the same order in both documents.
+
+    As in the card game, a block goes on the pile whose last block is the nearest one
+    before it in the other document, or starts a pile. Documents that agree on the order
+    give a single chain; each passage moved forward adds another.
+    """
+    ends, chains = [], []  # where each chain ends in the other document, negated and rising
+    for block in blocks:
+        chain = bisect_right(ends, -block[1])
+        if chain == len(ends):
+            ends.append(0)
+            chains.append([])
+        ends[chain] = -block[1]
+        chains[chain].append(block)
+    return chains
+
+
+def aligned_ranges(words: np.ndarray, windows: np.ndarray, partners: np.ndarray, places: np.ndarray,
+                   min_words: int) -> list[tuple[int, int]]:
+    """Word ranges that a text has in common with its partners.
+
+    ``windows`` are hashes of windows that each begin at word ``places`` of the document
+    numbered ``partners``. The text is aligned with one partner after another.
+    """
+    order = np.argsort(windows)
+    runs = hashed_runs(words, min_words)
+    found = order[np.minimum(np.searchsorted(windows, runs, sorter=order), len(order) - 1)]
+    own = np.flatnonzero(windows[found] == runs)
+    found = found[own]
+    ranges = []
+    for partner in np.unique(partners[found]):
+        with_it = partners[found] == partner
+        for chain in patience_chains(common_blocks(own[with_it], places[found[with_it]])):
+            ranges += [(start, start + size - 1 + min_words) for start, _, size in chain]
+    return ranges
 
 
 def cut_words(text: bytes, blocks: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -96,48 +135,69 @@ def _anchors(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def _windows(texts: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id`` and hash of each distinct ``window`` whose anchor is in ``anchors``."""
+    """``doc_id``, hash and first ``place`` of each distinct ``window`` whose anchor is in ``anchors``."""
     def run(batches):
         for batch in batches:
-            ids, rows, found, held = batch.column("doc_id"), [], [], 0
+            ids, rows, found, places, held = batch.column("doc_id"), [], [], [], 0
             for row, (text, anchors) in enumerate(zip(utf8_texts(batch, "text"), batch.column("anchors"))):
                 words = hashed_words(text)[0]
-                shared = np.isin(window_anchors(words, min_words), anchors.values.to_numpy().view(np.uint64))
-                found.append(np.unique(hashed_runs(words, min_words)[shared]))
-                rows.append(np.full(len(found[-1]), row))
-                held += len(found[-1])
+                shared = np.flatnonzero(np.isin(window_anchors(words, min_words),
+                                                anchors.values.to_numpy().view(np.uint64)))
+                windows, firsts = np.unique(hashed_runs(words, min_words)[shared], return_index=True)
+                found.append(windows)
+                places.append(shared[firsts])
+                rows.append(np.full(len(windows), row))
+                held += len(windows)
                 if held >= ROWS or row == len(ids) - 1:
                     yield pa.RecordBatch.from_arrays(
-                        [ids.take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(found).view(np.int64))],
-                        names=["doc_id", "window"])
-                    rows, found, held = [], [], 0
+                        [ids.take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(found).view(np.int64)),
+                         pa.array(np.concatenate(places).astype(np.int32))], names=["doc_id", "window", "place"])
+                    rows, found, places, held = [], [], [], 0
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.select("doc_id", "text", "anchors").mapInArrow(run, f"doc_id {kind}, window long")
+    return texts.select("doc_id", "text", "anchors").mapInArrow(run, f"doc_id {kind}, window long, place int")
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
+def _held_by_several(rows: DataFrame, key: str, share: int, *more: Column) -> DataFrame:
+    """The rows whose ``key`` several documents hold, with the ``first`` of these and ``more``.
+
+    Keys are counted before any row moves. One held by over ``share`` documents has its
+    rows dealt into parts of about that size, so no task gets them all. With a thousandth
+    of all documents as ``share``, there are at most a thousand such keys for each key of a
+    mean document, which is what the broadcast holds.
+    """
+    keys = (rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+                                  F.count("*").alias("n"), *more)
+            .where("first <> last").withColumn("parts", F.expr(f"n div {share + 1} + 1")).drop("last", "n").checkpoint())
+    common = F.broadcast(keys.where("parts > 1").select(key, "parts"))
+    dealt = rows.join(common, key, "left").withColumn("part", F.expr("pmod(xxhash64(doc_id), coalesce(parts, 1L))"))
+    return dealt.drop("parts").join(keys.withColumn("part", F.expr("explode(sequence(0L, parts - 1))")), [key, "part"])
+
+
+def remove_repeated_passages(docs: DataFrame, min_words: int = 50, shares: int = 1000) -> DataFrame:
     """Delete from each document what an earlier one (smaller doc_id) has said already.
 
     Every run of ``min_words`` words or more that any earlier document holds goes; the
     first document to hold a passage keeps it. Returns all columns of ``docs``, ``text``
     without those runs, ``n_removed``, the words deleted, and ``n_compared``, the words of
-    a document that had any deleted (else 0). One that equals an earlier one keeps an
-    empty text. Null texts stay null; rows with a null id are left as they are, and rows
-    that share an id are not compared with each other.
+    a document that had any deleted (else 0); columns of ``docs`` with these two names are
+    replaced. One that equals an earlier one keeps an empty text. Null texts stay null;
+    rows with a null id are left as they are, and rows that share an id are not compared
+    with each other. Passages in over one of ``shares`` documents are dealt to several tasks.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     known = docs.where("doc_id is not null")
     anchors = _anchors(known, min_words).checkpoint()
-    firsts = anchors.where("whole is not null").groupBy("whole").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    copies = anchors.join(firsts.where("n > 1"), "whole").where("doc_id <> first").select("doc_id", "whole")
+    share = anchors.count() // shares
+    copies = (_held_by_several(anchors.where("whole is not null").select("doc_id", "whole"), "whole", share)
+              .where("doc_id <> first").select("doc_id", "whole"))
     own = anchors.join(copies, ["doc_id", "whole"], "left_anti").select("doc_id", F.explode("anchors").alias("anchor"))
-    same = Window.partitionBy("anchor")
-    shared = (own.select("doc_id", "anchor", F.min("doc_id").over(same).alias("first"), F.max("doc_id").over(same).alias("last"))
-              .where("first <> last").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")).checkpoint())
+    shared = (_held_by_several(own, "anchor", share)
+              .groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")).checkpoint())
     windows = _windows(likely_among(known, shared.select("doc_id")).join(shared, "doc_id"), min_words)
-    repeated = (windows.select("doc_id", "window", F.min("doc_id").over(Window.partitionBy("window")).alias("first"))
-                .where("doc_id <> first").groupBy("doc_id").agg(F.collect_list("window").alias("windows")))
+    repeated = (_held_by_several(windows, "window", share, F.min_by("place", "doc_id").alias("there"))
+                .where("doc_id <> first").groupBy("doc_id")
+                .agg(F.collect_list(F.struct("window", "first", "there")).alias("windows")))
     copied = copies.groupBy("doc_id").agg(F.collect_set("whole").alias("copied"))
     # Names of their own keep these apart from any columns of the table.
     found = repeated.join(copied, "doc_id", "full").select(
@@ -145,6 +205,12 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     joined = docs.join(found, docs["doc_id"] == found["_later"], "left").drop("_later")
     given = [c for c in docs.columns if c not in ("n_compared", "n_removed")]
 
+    def without_common_blocks(text, words, windows):
+        hashes, partners, places = windows.flatten()
+        ranges = aligned_ranges(words, hashes.to_numpy().view(np.uint64), partners.dictionary_encode().indices.to_numpy(),
+                                places.to_numpy(), min_words)
+        return cut_words(text, ranges) if ranges else (text, 0)
+
     def run(batches):
         for batch in batches:
             texts, counts, removed = [], [], []
@@ -155,8 +221,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
                     if copied.is_valid and _digest(words) in copied.as_py():
                         text, gone = b"", len(words)
                     elif windows.is_valid:
-                        blocks = repeated_blocks(words, windows.values.to_numpy().view(np.uint64), min_words)
-                        text, gone = cut_words(text, blocks) if blocks else (text, 0)
+                        text, gone = without_common_blocks(text, words, windows.values)
                     n = len(words) if gone else 0
                 texts.append(text.decode())
                 counts.append(n)
