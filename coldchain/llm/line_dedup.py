@@ -17,7 +17,7 @@ from bisect import bisect_right
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coldchain.llm.texts import ODD, hashed_words, likely_among, mix, read_documents, utf8_texts
@@ -79,6 +79,16 @@ def patience_chains(blocks: list[tuple[int, int, int]]) -> list[list[tuple[int,
     return chains
 
 
+def looked_up(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the ``values`` that are among distinct ``keys``, and which key each one is."""
+    if not len(keys):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    order = np.argsort(keys)
+    key = order[np.minimum(np.searchsorted(keys, values, sorter=order), len(keys) - 1)]
+    places = np.flatnonzero(keys[key] == values)
+    return places, key[places]
+
+
 def aligned_ranges(words: np.ndarray, windows: np.ndarray, partners: np.ndarray, places: np.ndarray,
                    min_words: int) -> list[tuple[int, int]]:
     """Word ranges that a text has in common with its partners.
@@ -86,11 +96,7 @@ def aligned_ranges(words: np.ndarray, windows: np.ndarray, partners: np.ndarray,
     ``windows`` are hashes of windows that each begin at word ``places`` of the document
     numbered ``partners``. The text is aligned with one partner after another.
     """
-    order = np.argsort(windows)
-    runs = hashed_runs(words, min_words)
-    found = order[np.minimum(np.searchsorted(windows, runs, sorter=order), len(order) - 1)]
-    own = np.flatnonzero(windows[found] == runs)
-    found = found[own]
+    own, found = looked_up(hashed_runs(words, min_words), windows)
     ranges = []
     for partner in np.unique(partners[found]):
         with_it = partners[found] == partner
@@ -135,43 +141,61 @@ def _anchors(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def _windows(texts: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id``, hash and first ``place`` of each distinct ``window`` whose anchor is in ``anchors``."""
+    """``doc_id``, hash and first ``place`` of each distinct ``window`` whose anchor is in
+    ``anchors``, and the ``parts`` given with that anchor."""
     def run(batches):
         for batch in batches:
-            ids, rows, found, places, held = batch.column("doc_id"), [], [], [], 0
+            ids, found, held = batch.column("doc_id"), [], 0
             for row, (text, anchors) in enumerate(zip(utf8_texts(batch, "text"), batch.column("anchors"))):
                 words = hashed_words(text)[0]
-                shared = np.flatnonzero(np.isin(window_anchors(words, min_words),
-                                                anchors.values.to_numpy().view(np.uint64)))
+                keys, parts = (column.to_numpy() for column in anchors.values.flatten())
+                shared, key = looked_up(window_anchors(words, min_words), keys.view(np.uint64))
                 windows, firsts = np.unique(hashed_runs(words, min_words)[shared], return_index=True)
-                found.append(windows)
-                places.append(shared[firsts])
-                rows.append(np.full(len(windows), row))
+                found.append((np.full(len(windows), row), windows.view(np.int64), shared[firsts].astype(np.int32),
+                              parts[key[firsts]]))
                 held += len(windows)
                 if held >= ROWS or row == len(ids) - 1:
-                    yield pa.RecordBatch.from_arrays(
-                        [ids.take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(found).view(np.int64)),
-                         pa.array(np.concatenate(places).astype(np.int32))], names=["doc_id", "window", "place"])
-                    rows, found, places, held = [], [], [], 0
+                    rows, *columns = map(np.concatenate, zip(*found))
+                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), *map(pa.array, columns)],
+                                                     names=["doc_id", "window", "place", "parts"])
+                    found, held = [], 0
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.select("doc_id", "text", "anchors").mapInArrow(run, f"doc_id {kind}, window long, place int")
+    return texts.select("doc_id", "text", "anchors").mapInArrow(
+        run, f"doc_id {kind}, window long, place int, parts long")
 
 
-def _held_by_several(rows: DataFrame, key: str, share: int, *more: Column) -> DataFrame:
-    """The rows whose ``key`` several documents hold, with the ``first`` of these and ``more``.
+def _held_by_several(rows: DataFrame, key: str, share: int) -> DataFrame:
+    """The rows whose ``key`` several documents hold, with the ``first`` of these.
 
     Keys are counted before any row moves. One held by over ``share`` documents has its
-    rows dealt into parts of about that size, so no task gets them all. With a thousandth
+    rows dealt into ``parts`` of about that size, so no task gets them all. With a thousandth
     of all documents as ``share``, there are at most a thousand such keys for each key of a
     mean document, which is what the broadcast holds.
     """
-    keys = (rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
-                                  F.count("*").alias("n"), *more)
-            .where("first <> last").withColumn("parts", F.expr(f"n div {share + 1} + 1")).drop("last", "n").checkpoint())
-    common = F.broadcast(keys.where("parts > 1").select(key, "parts"))
-    dealt = rows.join(common, key, "left").withColumn("part", F.expr("pmod(xxhash64(doc_id), coalesce(parts, 1L))"))
-    return dealt.drop("parts").join(keys.withColumn("part", F.expr("explode(sequence(0L, parts - 1))")), [key, "part"])
+    keys = (rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+            .where("first <> last").select(key, "first", F.expr(f"n div {share + 1} + 1").alias("parts")).checkpoint())
+    common = F.broadcast(keys.where("parts > 1").select(key, F.col("parts").alias("dealt")))
+    dealt = rows.join(common, key, "left").withColumn("part", F.expr("pmod(xxhash64(doc_id), coalesce(dealt, 1L))"))
+    return dealt.drop("dealt").join(keys.withColumn("part", F.expr("explode(sequence(0L, parts - 1))")), [key, "part"])
+
+
+def _earlier_holders(windows: DataFrame) -> DataFrame:
+    """``doc_id`` and ``window`` of each window that an earlier document holds, with that
+    ``partner`` and the ``place`` there.
+
+    Holders of a common window are dealt into its parts. In each part the first one is the
+    partner of all others; only these first ones are then compared with each other.
+    """
+    own = F.struct("doc_id", "place")
+    part = F.expr("if(parts > 1, pmod(xxhash64(doc_id), parts), null)")
+    in_part = (windows.select("doc_id", "window", "place", part.alias("part"))
+               .withColumn("first", F.min(own).over(Window.partitionBy("window", "part")))
+               .where("doc_id <> first.doc_id or part is not null"))
+    settled = F.expr("if(doc_id <> first.doc_id, doc_id, null)")
+    return (in_part.withColumn("first", F.min("first").over(Window.partitionBy("window", settled)))
+            .where("doc_id <> first.doc_id")
+            .select("doc_id", "window", F.col("first.doc_id").alias("partner"), F.col("first.place").alias("place")))
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50, shares: int = 1000) -> DataFrame:
@@ -193,11 +217,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, shares: int =
               .where("doc_id <> first").select("doc_id", "whole"))
     own = anchors.join(copies, ["doc_id", "whole"], "left_anti").select("doc_id", F.explode("anchors").alias("anchor"))
     shared = (_held_by_several(own, "anchor", share)
-              .groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")).checkpoint())
+              .groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "parts")).alias("anchors")).checkpoint())
     windows = _windows(likely_among(known, shared.select("doc_id")).join(shared, "doc_id"), min_words)
-    repeated = (_held_by_several(windows, "window", share, F.min_by("place", "doc_id").alias("there"))
-                .where("doc_id <> first").groupBy("doc_id")
-                .agg(F.collect_list(F.struct("window", "first", "there")).alias("windows")))
+    repeated = (_earlier_holders(windows).groupBy("doc_id")
+                .agg(F.collect_list(F.struct("window", "partner", "place")).alias("windows")))
     copied = copies.groupBy("doc_id").agg(F.collect_set("whole").alias("copied"))
     # Names of their own keep these apart from any columns of the table.
     found = repeated.join(copied, "doc_id", "full").select(
