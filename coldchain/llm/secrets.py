@@ -1,16 +1,19 @@
 """Secret scanning with an assignment-aware lexer.
 
 Three patterns find assigned credentials, access keys and long hexadecimal runs.
-Beyond these, texts are read as source code or configuration: assignments become
-pairs of name and literal, constants are carried to the names that refer to them,
-and a literal is a secret if a sensitive name receives it and it looks like one.
+Beyond these, texts are read as source code or configuration: assignments, with or
+without a declared type, several at once too, call arguments and tuples become pairs of
+name and literal. Constants are carried to the names that refer to them, and a literal
+is a secret if a sensitive name receives it and it looks like one.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +28,20 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 HINTS = ("password", "passwd", "secret", "token", "api")  # one of them is in every ASSIGN match
 
-OPERATOR = re.compile(r":=|=>|[:=](?![:=])")
-NAME_BEFORE = re.compile(r"""([A-Za-z_][\w.-]{0,99})["'\]]{0,2}[ \t]*$""", re.ASCII)
-TERM = re.compile(r"""[ \t]*(?:[rbuf]?"((?:[^"\\\n]|\\.)*)"|[rbuf]?'((?:[^'\\\n]|\\.)*)'"""
-                  r"""|\$\{?([A-Za-z_]\w*)\}?|([^\s"'`,;(){}\[\]<>]+))""", re.ASCII)
+# Names and what joins them to a value. Between them may stand a type, after a colon or, if
+# the declaration starts with a keyword, after a space. "name(" and "'name'," join as well.
+PAIR = re.compile(r"""\b(?:var|const)[ \t]++(\w++)[ \t]++[\w.*\[\]]++[ \t]*+=(?!=)"""
+                  r"""|(?<![\w.-])((?:[A-Za-z_][\w.]*+[ \t]*+,[ \t]*+){0,8}+)([\w.-]++)["'\]]{0,2}+"""
+                  r"""(?:[ \t]*+:[ \t]*+[\w.\[\]|<>?, ]{1,80}+=(?=[ \t]*+[^\s=>])|[ \t]*+(?::=|=>|[:=](?![:=]))"""
+                  r"""|(?<!["'\]])(\()(?=["'])|(?<=["'])(,)(?=[ \t]*+["']))""", re.ASCII)
+STRING = r"""[rbuf]?"((?:[^"\\\n]|\\.)*+)"|[rbuf]?'((?:[^'\\\n]|\\.)*+)'"""
+JOINS = ("=", ":", '("', "('", '",', "',")  # one of them is in every PAIR match
+# A bare value ends where the next pair's colon or equals sign stands, but may be padded.
+BARE = r"""([^\s"'`,;(){}\[\]<>:=]++(?:={1,2}+(?![^\s"'`,;(){}\[\]<>]))?)"""
+TERM = re.compile(rf"""[ \t]*+(?:{STRING}|\$\{{?([A-Za-z_]\w*+)\}}?|{BARE})""", re.ASCII)
+ARGUMENTS = re.compile(r"\(([^()\n]*+)")
+STRINGS = re.compile(STRING)
+LOOKUP = re.compile(r"(?i)get|env|read|load|fetch|lookup")  # calls whose first argument names a value
 PLUS = re.compile(r"[ \t]*\+")
 WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 # How strongly a part of a name says that its value is secret, and parts that deny it.
@@ -60,25 +73,53 @@ def literal_score(value: str) -> float:
     return min(1.0, entropy / 3.5) * (0.5 + 0.25 * min(classes - 1, 2))
 
 
+def call_literals(text: str, function: str, at: int) -> tuple[list[tuple], int]:
+    """The strings among the arguments of a call, and where these end. The first argument
+    of a call that looks a value up is a name, not a value."""
+    arguments = ARGUMENTS.match(text, at)
+    found = [(m[m.lastindex], *m.span(m.lastindex), True) for m in STRINGS.finditer(text, *arguments.span(1))]
+    return found[1:] if LOOKUP.search(function) else found, arguments.end() + 1
+
+
+def terms_at(text: str, at: int) -> tuple[list[tuple], int]:
+    """The value that starts at ``at`` as terms joined by plus signs, and where it ends.
+
+    A term is ``(value, start, end, quoted)``; one that can only be a reference has no
+    start. Quoted strings and bare configuration values are literals; a bare word may
+    also name a constant."""
+    terms = []
+    while term := TERM.match(text, at):
+        group, at = term.lastindex, term.end()
+        if group == 4 and text.startswith("(", at):
+            literals, at = call_literals(text, term[4], at)
+            terms += literals
+        else:
+            terms.append((term[3], None, None, False) if group == 3 else (term[group], *term.span(group), group < 3))
+        if not (plus := PLUS.match(text, at)):
+            break
+        at = plus.end()
+    return terms, at
+
+
 def assignments(text: str):
-    """Every ``name operator terms`` of a text: the name and its terms, each a literal
-    ``(value, start, end)`` or a reference ``(name, None, None)``. Quoted strings and bare
-    configuration values are literals; a bare word may also name a constant."""
-    for operator in OPERATOR.finditer(text):
-        before = NAME_BEFORE.search(text, max(0, operator.start() - 110), operator.start())
-        if not before:
-            continue
-        terms, at = [], operator.end()
-        while term := TERM.match(text, at):
-            quoted = term.lastindex in (1, 2)
-            value, start, end = term[term.lastindex], term.start(term.lastindex), term.end(term.lastindex)
-            terms.append((value, None, None) if term.lastindex == 3 else (value, start, end, quoted))
-            at = term.end()
-            if not (plus := PLUS.match(text, at)):
-                break
-            at = plus.end()
-        if terms:
-            yield before[1], terms
+    """Every pair of a text: the name, the terms of its value and whether the name
+    stands for that value from there on, as it does not for call arguments and tuples."""
+    at = 0
+    while pair := PAIR.search(text, at):
+        at, name = pair.end(), pair[1] or pair[3].lstrip("-.0123456789")
+        terms, end = terms_at(text, at)
+        values = [terms]
+        # Names that start a line and as many values belong together one by one.
+        if pair[2] and not text[max(0, pair.start() - 80):pair.start()].rpartition("\n")[2].strip():
+            names = [n.strip() for n in pair[2].split(",")[:-1]] + [name]
+            while len(values) < len(names) and text.startswith(",", end):
+                terms, end = terms_at(text, end + 1)
+                values.append(terms)
+            if len(values) == len(names):
+                yield from ((n, v, True) for n, v in zip(names, values) if v)
+                continue
+        if values[0]:
+            yield name, values[0], not (pair[4] or pair[5])
 
 
 def joined_literals(parts: list, repeats: int = 64) -> list[tuple[str, int, int]]:
@@ -103,14 +144,15 @@ def literal_spans(text: str, threshold: float = 0.45) -> list[tuple[str, int, in
     Constants are carried in text order, so a name stands for its latest value."""
     constants: dict[str, list] = {}  # literals and the values of other constants
     found = set()
-    for name, terms in assignments(text):
+    for name, terms, lasting in assignments(text):
         parts = []
-        for value, start, *rest in terms:
-            if value in constants and not (rest[1:] and rest[1]):
+        for value, start, end, quoted in terms:
+            if value in constants and not quoted:
                 parts += [constants[value]] if constants[value] else []
             elif start is not None:
-                parts.append((value, start, rest[0]))
-        constants[name] = parts
+                parts.append((value, start, end))
+        if lasting:
+            constants[name] = parts
         sensitivity = name_score(name)
         if not sensitivity:
             continue
@@ -130,9 +172,13 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
     if "AKIA" in text:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    if "=" in text or ":" in text:
-        spans += [(k, s, e) for k, s, e in literal_spans(text)
-                  if not any(s >= a and e <= b for _, a, b in spans)]
+    # How far the spans that start at or before each place reach.
+    starts = sorted(s for _, s, _ in spans)
+    reach = list(accumulate((e for _, _, e in sorted(spans, key=lambda x: x[1])), max))
+    for literal in literal_spans(text) if any(j in text for j in JOINS) else []:
+        before = bisect_right(starts, literal[1])
+        if not before or reach[before - 1] < literal[2]:
+            spans.append(literal)
     return sorted(spans, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
