@@ -9,10 +9,17 @@
 * These answers settle most other pairs: two sets linked to one leader are connected
   already, and the differences of two sets from a common leader bound, from both
   sides, how much they differ from each other. Only pairs left open are compared.
+* For these, lists are stored in blocks of like set sizes. A posting's position tells how
+  large a partner can be, so it visits some blocks of a list and skips the others. In
+  each list only the sets outside its largest group go looking for partners.
+
+Shingles that a notable share of all documents hold have their lists dealt into parts.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -21,10 +28,12 @@ from pyspark.sql import functions as F
 
 from coldchain.llm.components import connected_components
 from coldchain.llm.texts import hashed_words, likely_among, read_documents, shingles, utf8_texts
+from coldchain.operators.skew import salted_join
 from coldchain.session import ensure_checkpoint_dir
 
 SLOTS = 1 << 18  # counters that tell frequent from rare shingles
 SHARED = 3  # index entries that two linked sets have in common, if they are large enough
+PART_BITS = 8  # of an index entry: one less than the parts of its list, in place of a hash's last bits
 
 
 def _slots(found: np.ndarray) -> np.ndarray:
@@ -52,12 +61,20 @@ def shingle_tally(docs: DataFrame, words: int) -> np.ndarray:
     return total
 
 
-def _shingle_sets(docs: DataFrame, words: int, percent: int, tally: np.ndarray) -> DataFrame:
-    """``doc_id``, set ``size``, ``digest`` of the set and its ``rarest`` shingles."""
-    shared = docs.sparkSession.sparkContext.broadcast(tally)
+def list_parts(tally: np.ndarray, documents: int, shares: int) -> np.ndarray:
+    """Into how many parts the lists of each counter's shingles are dealt: one, unless the
+    counter is far above the mean by one of ``shares`` of all documents or more."""
+    usual = 2 * int(tally.mean()) + documents // shares + 1
+    return np.minimum(1 + tally // usual, 1 << PART_BITS)
+
+
+def _shingle_sets(docs: DataFrame, words: int, percent: int, tally: np.ndarray, parts: np.ndarray) -> DataFrame:
+    """``doc_id``, set ``size``, ``digest`` of the set and its ``rarest`` shingles, each with
+    the parts of its list in the last bits."""
+    shared = docs.sparkSession.sparkContext.broadcast((tally, (parts - 1).astype(np.uint64)))
 
     def run(batches):
-        tally = shared.value
+        tally, more_parts = shared.value
         for batch in batches:
             sizes, digests, rarest = [], [], []
             for text in utf8_texts(batch, "text"):
@@ -68,7 +85,9 @@ def _shingle_sets(docs: DataFrame, words: int, percent: int, tally: np.ndarray)
                 # A partner shares at least percent % of this set, so SHARED of these.
                 needed = -(-percent * n // 100)
                 order = np.argsort(tally[_slots(found)], kind="stable")[:n - needed + min(SHARED, needed)]
-                rarest.append(found[order].view(np.int64))
+                chosen = found[order]
+                entries = chosen >> np.uint64(PART_BITS) << np.uint64(PART_BITS) | more_parts[_slots(chosen)]
+                rarest.append(entries.view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                  pa.array(rarest, pa.list_(pa.int64()))], names=["doc_id", "size", "digest", "rarest"])
@@ -115,29 +134,72 @@ def _compare(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
             .select("a", "b", "one", "other").mapInArrow(run, f"a {kind}, b {kind}, differing long, joint long"))
 
 
-def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def _index(kept: DataFrame) -> DataFrame:
+    """Postings of shingles that at least two sets have in the index: ``id``, ``size``, ``place``,
+    ``shingle``, the ``part`` of ``parts`` that holds it, and the foremost posting there (``lead``)."""
+    entries = kept.select(F.col("doc_id").alias("id"), F.col("size").cast("int").alias("size"),
+                          F.posexplode("rarest").alias("place", "entry"))
+    entries = entries.select("id", "size", "place", F.shiftright("entry", PART_BITS).alias("shingle"),
+                             F.expr(f"cast(entry & {(1 << PART_BITS) - 1} as int) + 1").alias("parts"))
+    lists = Window.partitionBy("shingle", "part")
+    return (entries.withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+            .withColumn("lead", F.min(F.struct("place", "size", "id")).over(lists))
+            .withColumn("n", F.count("*").over(lists)).where("n > 1 or parts > 1").drop("n"))
+
+
+def _open_pairs(placed: DataFrame, percent: int, may_link, enough) -> DataFrame:
+    """Pairs (a, b) of sets in different components that may link, as far as the index and
+    the answers of their leaders tell. ``placed`` holds postings with ``component`` and ``near``."""
+    groups = placed.groupBy("shingle", "component").agg(F.count("*").alias("n"), F.max("parts").alias("parts"))
+    mixed = (groups.groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("largest"), F.count("*").alias("n"),
+                                           F.max("parts").alias("parts"))
+             .where("n > 1").select("shingle", F.col("largest.component").alias("main"),
+                                    F.expr("explode(sequence(0, parts - 1))").alias("part")))
+    open_lists = placed.join(mixed, ["shingle", "part"])
+
+    # Blocks of a list hold sets of like size; linked sets are at most four blocks apart.
+    width = max(math.log(100 / percent) / 2, 0.01)
+
+    def block(size):
+        return F.floor(F.log(size) / width).cast("int")
+
+    least = block(F.col("size") * percent / 100)
+    reach = (F.col("size") - F.col("place") + SHARED - 1) * (100 + percent) / percent - F.col("size")
+    most = F.greatest(least, block(F.least(reach, F.col("size") * 100 / percent)))
+    one = (open_lists.where("component <> main")
+           .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+           .withColumn("block", F.explode(F.sequence(least, most)))).alias("one")
+    other = open_lists.withColumn("block", block(F.col("size"))).alias("other")
+    side = {s: {c: F.col(f"{s}.{c}") for c in ("size", "place")} for s in ("one", "other")}
+    gap = F.abs(F.col("one.near.differing") - F.col("other.near.differing"))
+    near_enough = gap * (100 + percent) <= (F.col("one.size") + F.col("other.size")) * (100 - percent)
+    same_block = [F.col(f"one.{c}") == F.col(f"other.{c}") for c in ("shingle", "part", "block")]
+    # Two sets that both look for partners meet twice, and count once.
+    once = (F.col("other.component") == F.col("one.main")) | (F.col("one.id") < F.col("other.id"))
+    return (one.join(other, same_block[0] & same_block[1] & same_block[2] & once
+                     & (F.col("one.component") != F.col("other.component")) & may_link(side["one"], side["other"])
+                     & ((F.col("one.near.a") != F.col("other.near.a")) | near_enough))
+            .groupBy(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b"))
+            .agg(F.count("*").alias("count"), F.min(F.least("one.size", "other.size")).alias("size"))
+            .where(enough(F.col("size"))).select("a", "b"))
+
+
+def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, shares: int = 100) -> DataFrame:
     """Group documents whose shingle sets overlap by ``percent`` % of their union or more.
 
     Returns ``doc_id``, ``n_shingles`` (set size) and ``component_id``, the smallest doc_id
     reachable by links, itself included. A text with fewer than ``words`` words is one
     shingle; null and blank texts have none and link with nothing. Rows that repeat an
     id count as linked; a null id links with nothing. Columns other than doc_id and
-    text are ignored.
+    text are ignored. Shingles in over one of ``shares`` documents are dealt to several tasks.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    sets = _shingle_sets(docs, words, percent, shingle_tally(docs, words)).checkpoint()
+    tally = shingle_tally(docs, words)
+    sets = _shingle_sets(docs, words, percent, tally, list_parts(tally, docs.count(), shares)).checkpoint()
     filled = sets.where("size > 0 and doc_id is not null")
     copies = filled.groupBy("digest").agg(F.min("doc_id").alias("first"))
     kept = filled.join(copies.select("digest", F.col("first").alias("doc_id")), ["digest", "doc_id"], "left_semi")
-
-    # Postings of shingles that at least two sets have in the index.
-    entries = kept.select(F.col("doc_id").alias("id"), "size", F.posexplode("rarest").alias("place", "shingle"))
-    # Half of a hash is enough here: a chance match only adds a pair to compare.
-    entries = entries.withColumns({"size": F.col("size").cast("int"), "shingle": F.shiftright("shingle", 32).cast("int")})
-    lists = Window.partitionBy("shingle")
-    foremost = F.min(F.struct("place", "size", "id")).over(lists)
-    index = (entries.withColumn("lead", foremost).withColumn("n", F.count("*").over(lists))
-             .where("n > 1").drop("n").checkpoint())
+    index = _index(kept).checkpoint()
 
     # Overlap needed by two sets, and what their positions in a list leave of it.
     def may_link(one, other):
@@ -147,42 +209,37 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     def enough(size):
         return F.col("count") >= F.least(F.lit(SHARED), F.ceil(size * percent / 100))
 
+    # The leaders of a list's parts follow the foremost of them.
+    leads_part = F.expr("parts > 1 and id = lead.id")
+    first_of_all = F.min("lead").over(Window.partitionBy("shingle"))
+    followers = index.where(~leads_part).unionByName(index.where(leads_part).withColumn("lead", first_of_all))
     own = {c: F.col(c) for c in ("size", "place")}
-    led = (index.where((F.col("id") != F.col("lead.id")) & may_link(own, F.col("lead")))
-           .groupBy("id", F.col("lead.id").alias("leader")).agg(F.count("*").alias("count"), F.min(F.least("size", "lead.size")).alias("size"))
-           .where(enough(F.col("size"))).groupBy("id").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("leader")))
-    members = index.groupBy(F.col("id").alias("doc_id"), "size").count().where(enough(F.col("size"))).select("doc_id")
+    led = (followers.where((F.col("id") != F.col("lead.id")) & may_link(own, F.col("lead")))
+           .groupBy("id", F.col("lead.id").alias("leader"))
+           .agg(F.count("*").alias("count"), F.min(F.least("size", "lead.size")).alias("size"))
+           .where(enough(F.col("size"))).groupBy("id")
+           .agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("leader")))
     linked = F.expr(f"100 * (joint - differing) >= {percent} * joint")
     answers = _compare(led.select(F.col("leader").alias("a"), F.col("id").alias("b")), docs, words).checkpoint()
     first_links = answers.where(linked).select("a", "b")
     groups = connected_components(first_links).checkpoint()
 
     # Pairs in one list that are not connected yet, with what their leaders tell.
+    members = index.groupBy(F.col("id"), "size").count().where(enough(F.col("size"))).select("id")
     known = answers.groupBy("b").agg(F.min_by(F.struct("a", "differing"), "differing").alias("near"))
-    placed = (index.drop("lead").join(members.withColumnRenamed("doc_id", "id"), "id", "left_semi").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    placed = (index.drop("lead").join(members, "id", "left_semi").join(groups.withColumnRenamed("node", "id"), "id", "left")
               .join(known.withColumnRenamed("b", "id"), "id", "left")
               .withColumn("component", F.coalesce("component", "id"))
               .withColumn("near", F.coalesce("near", F.struct(F.col("id").alias("a"), F.lit(0).cast("long").alias("differing")))))
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    open_lists = placed.join(mixed.select("shingle"), "shingle", "left_semi")
-    one, other = open_lists.alias("one"), open_lists.alias("other")
-    side = {s: {c: F.col(f"{s}.{c}") for c in ("size", "place")} for s in ("one", "other")}
-    gap = F.abs(F.col("one.near.differing") - F.col("other.near.differing"))
-    near_enough = gap * (100 + percent) <= (F.col("one.size") + F.col("other.size")) * (100 - percent)
-    pairs = (one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.id") < F.col("other.id"))
-                      & (F.col("one.component") != F.col("other.component")) & may_link(side["one"], side["other"])
-                      & ((F.col("one.near.a") != F.col("other.near.a")) | near_enough))
-             .groupBy(F.col("one.id").alias("a"), F.col("other.id").alias("b"))
-             .agg(F.count("*").alias("count"), F.min(F.least("one.size", "other.size")).alias("size"))
-             .where(enough(F.col("size"))).select("a", "b"))
-    more_links = _compare(pairs, docs, words).where(linked).select("a", "b")
-    links = first_links.unionAll(more_links)
-
-    found = connected_components(links)
+    more_links = _compare(_open_pairs(placed, percent, may_link, enough), docs, words).where(linked).select("a", "b")
+
+    found = connected_components(first_links.unionAll(more_links))
     by_set = copies.join(found.withColumnRenamed("node", "first"), "first", "left").select(
         "digest", F.coalesce("component", "first").alias("component_id"))
-    return (sets.select("doc_id", "size", F.when((F.col("size") > 0) & F.col("doc_id").isNotNull(), F.col("digest")).alias("digest"))
-            .join(by_set, "digest", "left")
+    # Rows without a set are spread by their id; large groups of copies are dealt to several tasks.
+    key = F.when((F.col("size") > 0) & F.col("doc_id").isNotNull(), F.col("digest")).otherwise(
+        F.col("doc_id").cast("string").cast("binary"))
+    return (salted_join(sets.select("doc_id", "size", key.alias("digest")), by_set, "digest", "left")
             .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
