@@ -209,10 +209,11 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, shares: int
     def enough(size):
         return F.col("count") >= F.least(F.lit(SHARED), F.ceil(size * percent / 100))
 
-    # The leaders of a list's parts follow the foremost of them.
-    leads_part = F.expr("parts > 1 and id = lead.id")
-    first_of_all = F.min("lead").over(Window.partitionBy("shingle"))
-    followers = index.where(~leads_part).unionByName(index.where(leads_part).withColumn("lead", first_of_all))
+    # All parts of a list follow the foremost of their leaders.
+    dealt = index.where("parts > 1")
+    foremost = (dealt.groupBy("shingle").agg(F.min("lead").alias("lead"), F.max("parts").alias("parts"))
+                .select("shingle", "lead", F.expr("explode(sequence(0, parts - 1))").alias("part")))
+    followers = index.where("parts = 1").unionByName(dealt.drop("lead").join(foremost, ["shingle", "part"]))
     own = {c: F.col(c) for c in ("size", "place")}
     led = (followers.where((F.col("id") != F.col("lead.id")) & may_link(own, F.col("lead")))
            .groupBy("id", F.col("lead.id").alias("leader"))
