@@ -85,12 +85,14 @@ class VersionedStore:
             current[name] = StoredTable(rows.schema, (f"{write}/{name}",))
         return self._commit(current, label)
 
-    def merge(self, keys: DataFrame, tables: dict[str, DataFrame], label: str | None = None) -> int:
+    def merge(self, keys: DataFrame, tables: dict[str, DataFrame], label: str | None = None,
+              append: dict[str, DataFrame] | None = None) -> int:
         """In each table, replace all rows of the given ``keys`` by the new rows, if any.
 
         ``keys`` holds non-null key columns only, which every table has; tables that are merged
         together have equally many parts. Rows of other keys
-        stay, and so do the folders of parts without any of the keys. Returns the new version.
+        stay, and so do the folders of parts without any of the keys. Tables in ``append`` are not
+        merged by key but get these rows added, in the same version. Returns that version.
         """
         current, write = self.tables(), f"data/{uuid.uuid4().hex}"
         parts = next((len(current[name].folders) for name in tables if name in current), self.parts)
@@ -113,6 +115,10 @@ class VersionedStore:
             for k in touched:
                 folders[k] = f"{write}/{name}/_part={k}" if (name, k) in filled else None
             current[name] = StoredTable(current[name].columns, tuple(folders))
+        for name, rows in (append or {}).items():
+            rows.write.parquet(f"{self.root}/{write}/{name}")
+            old = current.get(name, StoredTable(rows.schema, ()))
+            current[name] = StoredTable(old.columns, (*old.folders, f"{write}/{name}"))
         return self._commit(current, label)
 
     def restore(self, version: int) -> int:
