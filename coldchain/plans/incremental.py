@@ -60,7 +60,8 @@ def incremental_refresh(spark: SparkSession, source_dir: str, store: str | None
     ensure_checkpoint_dir(spark)
     ctx, refreshed = context(spark, source_dir, store), refreshed_store(spark, source_dir, store)
     dated = ctx.inventory().withColumn("_day", F.when(F.col("file_name").endswith(".csv"), file_day("file_name")))
-    latest = [r["_day"] for r in dated.where("_day is not null").select("_day").distinct().orderBy(F.desc("_day")).take(2)]
+    files = dated.groupBy("file_name").agg(F.first("_day").alias("_day"))
+    latest = [r["_day"] for r in files.where("_day is not null").select("_day").distinct().orderBy(F.desc("_day")).take(2)]
     newest, before = [*latest, None, None][:2]
     applied = {r["label"]: r["version"] for r in refreshed.log().select("label", "version").collect()}
     last = max(applied, default=None)
@@ -70,14 +71,16 @@ def incremental_refresh(spark: SparkSession, source_dir: str, store: str | None
         sales_weather = sales_weather.checkpoint()  # receipts meet the readings several times
     readings = clean.perishable_inventory(dated)
     day, until = F.col("_day"), F.lit(newest or dt.date.max)
+    # No day is later than the newest, so the end of a file's name tells its readings from all others.
+    is_newest = F.coalesce(F.col("file_name").endswith(f"{newest}.csv"), F.lit(False))
     if last is None:
-        add_readings(refreshed, sales_weather, readings.where(day.isNull() | (day < until)), str(before or ""))
+        add_readings(refreshed, sales_weather, readings.where(~is_newest), str(before or ""))
     elif before and last < str(before):
         since = day > F.lit(last).try_cast("date") if last else day.isNotNull()
         add_readings(refreshed, sales_weather, readings.where(since & (day < until)), str(before))
     if newest is None:
         return spark.createDataFrame([], CHANGES_SCHEMA)
-    version = applied.get(str(newest)) or add_readings(refreshed, sales_weather, readings.where(day == until), str(newest))
+    version = applied.get(str(newest)) or add_readings(refreshed, sales_weather, readings.where(is_newest), str(newest))
     return changed_reorders(refreshed.read("reorders", version - 1), refreshed.read("reorders", version))
 
 

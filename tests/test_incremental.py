@@ -2,6 +2,7 @@
 
 import pytest
 
+from coldchain.functions.dates import parse_iso_date
 from coldchain.plans import star
 from coldchain.plans.incremental import CHANGED_REORDERS_SQL, incremental_refresh, refreshed_store
 from tests.conftest import data_dir
@@ -47,3 +48,11 @@ def test_files_without_a_day_are_loaded_and_change_nothing(spark, store, tmp_pat
     readings.assign(file_name="readings.csv").to_parquet(tmp_path / "store_inventory.parquet")
     assert incremental_refresh(spark, str(tmp_path), store).count() == 0
     _assert_tables_equal_a_rebuild(spark, str(tmp_path), store)
+
+
+def test_days_are_parsed_without_a_formatter(spark):
+    """Every reading's day is parsed, and a formatter takes four times as long."""
+    texts = ["2024-02-29", "2023-02-29", "2023-13-01", " 2023-01-01", "2023-1-1", "2023-01-01T00", "", None]
+    days = spark.createDataFrame([(t,) for t in texts], "day string").select(parse_iso_date("day").alias("day"))
+    assert [r.day and str(r.day) for r in days.collect()] == ["2024-02-29", *[None] * 7]
+    assert "gettimestamp" not in days._jdf.queryExecution().optimizedPlan().toString()
