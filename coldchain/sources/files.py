@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from coldchain.session import ensure_checkpoint_dir
+
 # Values are written as they are: white space is kept, and quotes are doubled.
 EXACT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 BROADCAST_FILES = 100_000  # headers that are sent to all executors; those of more files are joined by a shuffle
@@ -23,6 +28,7 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
     """
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     cells = [f"_c{k}" for k in range(len(columns))]
+    ensure_checkpoint_dir(spark)
     reader = spark.read.options(**EXACT | {"header": False}, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
     try:
         found = reader.schema(", ".join(f"{c} string" for c in cells)).csv(folder)
@@ -34,8 +40,16 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
         raise FileNotFoundError(f"no file in {folder}")
     rows = found.select(F.array(*cells).alias("cells"), F.col("_metadata.file_path").alias("file"))
     is_header = F.array_sort("cells") == F.array(*[F.lit(name) for name in sorted(columns.names)])
-    # One small row per file: where each column stands in it.
-    headers = rows.where(is_header).groupBy("file").agg(F.first("cells").alias("names"))
+    # One small row per file: where each column stands in it. Plain lines are read much faster than
+    # quoted values; only if a file has several such lines do its values decide.
+    lines = spark.read.option("recursiveFileLookup", True).text(folder).where(
+        reduce(and_, [F.col("value").contains(name) for name in columns.names]))
+    line = F.from_csv(F.ltrim("value", F.lit("\ufeff")), ", ".join(f"{c} string" for c in cells), {"escape": '"'})
+    headers = lines.select(F.col("_metadata.file_path").alias("file"), line.alias("line")).select(
+        "file", F.array(*[f"line.{c}" for c in cells]).alias("cells")).where(is_header).groupBy("file").agg(
+        F.first("cells").alias("names"), F.count("*").alias("n")).checkpoint()
+    if not headers.where("n > 1").isEmpty():
+        headers = rows.where(is_header).groupBy("file").agg(F.first("cells").alias("names")).checkpoint()
     places = headers.select("file", F.struct(*[
         (F.array_position("names", name) - 1).cast("int").alias(name) for name in columns.names]).alias("place"))
     if places.count() <= BROADCAST_FILES:

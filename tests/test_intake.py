@@ -15,6 +15,16 @@ def test_columns_are_matched_by_header_and_text_is_exact(spark, tmp_path):
     assert str(found) == str(sorted([(' Ann, "A"\n b ', 1, 2.5), (None, None, None), (" é ", -3, float("nan"))], key=str))
 
 
+def test_headers_are_found_without_reading_all_values(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('"n",name\n1,b\n')
+    rows = read_csv(spark, str(tmp_path), "name string, n bigint")
+    assert rows._jdf.queryExecution().executedPlan().toString().count("FileScan csv") == 1
+    assert rows.collect() == [("b", 1)]
+    # A text whose second line looks like a header of another order.
+    (tmp_path / "a.csv").write_text('n,name\n1,"b\nname,n\nc"\n')
+    assert read_csv(spark, str(tmp_path), "name string, n bigint").collect() == [("b\nname,n\nc", 1)]
+
+
 @pytest.mark.parametrize("text,reason", [("name,other\na,1\n", "no header"), ("name,n\na,b\n", "not a bigint"),
                                          ("name,n\na\n", "MALFORMED"), ("name,n\na,1,2\n", "MALFORMED")])
 def test_wrong_files_stop_the_run(spark, tmp_path, text, reason):
