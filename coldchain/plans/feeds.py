@@ -18,6 +18,8 @@ from coldchain.plans.reference_sql import INVENTORY_CTE, SALES_CTE, WEATHER_CTE,
 from coldchain.sources.files import read_chunks, write_daily_chunks
 from coldchain.sources.lake import overwrite_counting, publish_tables, write_and_read
 
+ROWS_COMPARED_AT_ONCE = 200_000  # source rows of one task when stored chunks are compared with their source
+
 
 def perishable_sales(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Perishable sales rows with ``category`` renamed and receipt dates parsed,
@@ -61,7 +63,10 @@ def inventory_chunk_round_trip(spark: SparkSession, source_dir: str, store: str
         return rows.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if c in texts else F.col(c) for c in source.columns],
                            F.lit(stored).alias("_stored"))
 
-    rows = side(source, False).unionAll(side(stored, True)).groupBy(*source.columns).agg(
+    # Both sides are dealt out before they are counted, into parts that grow in number and not in
+    # size: counting where the rows are read would hold nearly all rows of a large file at once.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-source.count() // ROWS_COMPARED_AT_ONCE))
+    rows = side(source, False).unionAll(side(stored, True)).repartition(parts, *source.columns).groupBy(*source.columns).agg(
         F.count_if(~F.col("_stored")).alias("_source"), F.count_if("_stored").alias("_found"))
     lost = F.col("_source") - F.col("_found")
     return rows.groupBy(F.col("date").alias("chunk_date")).agg(

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from coldchain import config
 from coldchain.plans import feeds
 from coldchain.sources.files import read_chunks
 from tests.conftest import data_dir
@@ -23,3 +24,12 @@ def test_odd_texts_survive_csv_and_no_perishables_give_no_chunks(spark, tmp_path
 def test_a_missing_required_dataset_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_chunks(spark, str(tmp_path), "*.csv", "a string")
+
+
+def test_rows_are_compared_in_parts_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "ROWS_COMPARED_AT_ONCE", 10)
+    found = feeds.inventory_chunk_round_trip(spark, data_dir("sf0.001"), str(tmp_path))
+    rows = spark.read.parquet(f"{data_dir('sf0.001')}/store_inventory.parquet").where(
+        F.col("category").isin(list(config.PERISHABLE_CATEGORIES))).count()
+    assert f", {-(-rows // 10)}), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.agg(F.sum("source_rows"), F.sum("missing_rows"), F.sum("extra_rows")).first()[:] == (rows, 0, 0)
