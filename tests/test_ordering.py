@@ -3,7 +3,7 @@ input partitioning; and the positional joins."""
 
 import pytest
 
-from coldchain.operators.ordering import position_aligned_pairs, with_row_id
+from coldchain.operators.ordering import leading_rows, position_aligned_pairs, with_row_id
 from coldchain.plans import reports
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
@@ -45,6 +45,15 @@ def test_position_pairs_cut_to_shorter_side(spark):
     assert rows == [(1, 1, 10), (2, 2, 20)]
 
 
+def test_only_rows_that_can_find_a_partner_are_sorted(spark):
+    many = spark.createDataFrame([(None, 0), *[(f"file {k // 10}", k) for k in range(100)]], "name string, k int")
+    assert sorted(r.k for r in leading_rows(many, "name", 12).collect()) == [0, *range(20)]
+    assert [leading_rows(many, "name", n).count() for n in (0, 1, 11, 101, 102)] == [1, 1, 11, 101, 101]
+    few = spark.createDataFrame([(k,) for k in range(12)], "a int")
+    assert sorted(tuple(r) for r in position_aligned_pairs(few, many).collect()) == [
+        (1, 0, None, 0), *[(k + 2, k + 1, f"file {k // 10}", k) for k in range(11)]]
+
+
 def test_rank_aligned_join_pairs_each_rank_once(spark):
     from coldchain.operators import clean
     from coldchain.plans.context import context
