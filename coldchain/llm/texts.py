@@ -76,8 +76,8 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     return runs
 
 
-def likely_among(docs: DataFrame, ids: DataFrame, bits: int = 1 << 24) -> DataFrame:
-    """``doc_id`` and ``text`` of the documents whose id may be in ``ids`` (``doc_id``).
+def likely_among(docs: DataFrame, ids: DataFrame, keep: tuple = ("doc_id", "text"), bits: int = 1 << 24) -> DataFrame:
+    """The columns ``keep`` of the documents whose id may be in ``ids`` (``doc_id``).
 
     Ids are hashed into a bitmap of ``bits`` bits, which is all that travels, so the
     texts of other documents need no shuffle before a join with ``ids``. All documents
@@ -95,7 +95,6 @@ def likely_among(docs: DataFrame, ids: DataFrame, bits: int = 1 << 24) -> DataFr
     def run(batches):
         bitmap = np.unpackbits(shared.value).view(bool)
         for batch in batches:
-            yield batch.filter(pa.array(bitmap[batch.column("place").to_numpy()])).select(["doc_id", "text"])
+            yield batch.filter(pa.array(bitmap[batch.column("place").to_numpy()])).select(list(keep))
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", place.alias("place")).mapInArrow(run, f"doc_id {kind}, text string")
+    return docs.select(*keep, place.alias("place")).mapInArrow(run, docs.select(*keep).schema)

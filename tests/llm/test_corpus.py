@@ -8,6 +8,8 @@ import zlib
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -205,3 +207,14 @@ def test_toxicity_separates_held_out_texts():
     scorer = toxicity.Scorer(model)
     right = [(scorer.score(text(y).encode()) >= 0.5) == bool(y) for y in labels[:100]]
     assert sum(right) >= 90 and 0 <= scorer.score(b"") <= 1
+
+
+def test_toxicity_is_learned_from_every_labelled_document(spark):
+    # Made-up texts. Whatever order documents are taken in, a word that only the last ones have is learned too.
+    order = Window.orderBy(F.xxhash64("doc_id"), "doc_id")
+    docs = (spark.range(9000).selectExpr("id doc_id", "cast(id % 2 as int) toxic")
+            .withColumn("turn", F.row_number().over(order))
+            .selectExpr("doc_id", "toxic", "concat('plain words ', if(toxic = 0, 'here', if(turn < 5000, 'vilest', 'grotty'))) text"))
+    model = toxicity.train_toxicity_model(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    scores = [toxicity.Scorer(model).score(f"plain words {word}".encode()) for word in ("here", "vilest", "grotty")]
+    assert scores[0] < 0.2 and min(scores[1:]) > 0.8
