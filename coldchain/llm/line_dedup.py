@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coldchain.llm.texts import ODD, hashed_words, likely_among, mix, read_documents, utf8_texts
+from coldchain.llm.texts import ODD, hashed_words, likely_among, mix, parted_by_ids, read_documents, utf8_texts
 from coldchain.session import ensure_checkpoint_dir
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -225,8 +225,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, shares: int =
     # Names of their own keep these apart from any columns of the table.
     found = repeated.join(copied, "doc_id", "full").select(
         F.col("doc_id").alias("_later"), F.col("windows").alias("_windows"), F.col("copied").alias("_copied"))
-    joined = docs.join(found, docs["doc_id"] == found["_later"], "left").drop("_later")
     given = [c for c in docs.columns if c not in ("n_compared", "n_removed")]
+    # Texts that share nothing stay where they are.
+    sharing, others = parted_by_ids(docs, shared.select("doc_id").unionAll(copies.select("doc_id")), tuple(given))
+    joined = sharing.join(found, sharing["doc_id"] == found["_later"], "left").drop("_later")
 
     def without_common_blocks(text, words, windows):
         hashes, partners, places = windows.flatten()
@@ -254,8 +256,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, shares: int =
                 [column if c == "text" else batch.column(c) for c in given]
                 + [pa.array(counts, pa.int64()), pa.array(removed, pa.int64())], names=[*given, "n_compared", "n_removed"])
 
-    schema = docs.select(*given).withColumns({"n_compared": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
-    return joined.select(*given, "_windows", "_copied").mapInArrow(run, schema)
+    whole = others.withColumns({"n_compared": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")})
+    return joined.select(*given, "_windows", "_copied").mapInArrow(run, whole.schema).unionAll(whole)
 
 
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:

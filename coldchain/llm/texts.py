@@ -76,25 +76,35 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     return runs
 
 
-def likely_among(docs: DataFrame, ids: DataFrame, keep: tuple = ("doc_id", "text"), bits: int = 1 << 24) -> DataFrame:
-    """The columns ``keep`` of the documents whose id may be in ``ids`` (``doc_id``).
+def parted_by_ids(docs: DataFrame, ids: DataFrame, keep: tuple = ("doc_id", "text"),
+                  bits: int = 1 << 24) -> tuple[DataFrame, DataFrame]:
+    """The columns ``keep`` of the documents whose id may be in ``ids`` (``doc_id``), and of the others.
 
     Ids are hashed into a bitmap of ``bits`` bits, which is all that travels, so the
-    texts of other documents need no shuffle before a join with ``ids``. All documents
-    in ``ids`` remain; a few others may.
+    texts of the others need no shuffle before a join with ``ids``. All documents in
+    ``ids`` are in the first part; a few more may be.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
     size = 1 << 15  # bits that one bitmap of Spark holds
     found = (ids.select(place.alias("place")).groupBy((F.col("place") / size).cast("int").alias("part"))
              .agg(F.bitmap_construct_agg(F.col("place") % size).alias("bitmap")).collect())
-    bitmap = np.zeros(bits, bool)
+    bitmap = np.zeros(bits // 8, np.uint8)
     for part, held in found:
-        bitmap[part * size:(part + 1) * size] = np.unpackbits(np.frombuffer(held, np.uint8), bitorder="little")
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(bitmap))
+        bitmap[part * size // 8:(part + 1) * size // 8] = np.frombuffer(held, np.uint8)[:bits // 8]
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
-    def run(batches):
-        bitmap = np.unpackbits(shared.value).view(bool)
-        for batch in batches:
-            yield batch.filter(pa.array(bitmap[batch.column("place").to_numpy()])).select(list(keep))
+    def part(among: bool) -> DataFrame:
+        def run(batches):
+            for batch in batches:
+                places = batch.column(len(keep)).to_numpy()
+                held = shared.value[places >> 3] >> (places & 7).astype(np.uint8) & 1
+                yield batch.filter(pa.array(held == among)).select(list(range(len(keep))))
 
-    return docs.select(*keep, place.alias("place")).mapInArrow(run, docs.select(*keep).schema)
+        return docs.select(*keep, place.alias("_place")).mapInArrow(run, docs.select(*keep).schema)
+
+    return part(True), part(False)
+
+
+def likely_among(docs: DataFrame, ids: DataFrame, keep: tuple = ("doc_id", "text")) -> DataFrame:
+    """The first part of ``parted_by_ids``."""
+    return parted_by_ids(docs, ids, keep)[0]

@@ -58,3 +58,13 @@ def test_odd_rows(spark):
     rows = [(None, passage, 1), (1, None, 2), (2, "", 3), (3, passage, 4), (3, passage, 5), (4, f"x {passage}", 6)]
     found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, place int"), SIZE).collect()
     assert {r.place: r.text for r in found} == {1: passage, 2: None, 3: "", 4: passage, 5: passage, 6: "x "}
+
+
+def test_texts_that_share_nothing_are_not_shuffled(spark):
+    """Made-up texts: two share a passage, all others have words of their own."""
+    passage = " ".join(f"w{i}" for i in range(20))
+    texts = [passage, f"x {passage}"] + [" ".join(f"t{i}w{k}" for k in range(20)) for i in range(50)]
+    found = remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), SIZE)
+    parts = found._jdf.queryExecution().optimizedPlan().children()
+    assert sorted("Join" in parts.apply(i).toString() for i in range(parts.size())) == [False, True]
+    assert {r.doc_id: r.text for r in found.collect()} == {**dict(enumerate(texts)), 1: "x "}
