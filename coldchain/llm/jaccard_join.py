@@ -97,29 +97,21 @@ def _shingle_sets(docs: DataFrame, words: int, percent: int, tally: np.ndarray,
         run, f"doc_id {kind}, size long, digest binary, rarest array<long>")
 
 
-def _whole_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id`` and ``found``, its sorted shingles as bytes."""
-    def run(batches):
-        for batch in batches:
-            sets = [_shingle_set(t, words).tobytes() for t in utf8_texts(batch, "text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())],
-                                             names=["doc_id", "found"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, found binary")
-
-
 def _compare(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """``pairs`` (a, b) with ``differing``, the shingles that only one of both has, and ``joint``, their union."""
+    """``pairs`` (a, b) with ``differing``, the shingles that only one of both has, and ``joint``, their union.
+
+    Texts travel to the pairs, not their sets: these take more room, and hashes do not compress.
+    """
     pairs = pairs.checkpoint()
-    ids = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b"))
-    sets = _whole_sets(likely_among(docs, ids), words).checkpoint()
+
+    def texts(side: str, name: str) -> DataFrame:
+        return likely_among(docs, pairs.select(F.col(side).alias("doc_id"))).toDF(side, name)
 
     def run(batches):
         for batch in batches:
             differing, joint = [], []
-            for one, other in zip(batch.column("one"), batch.column("other")):
-                one, other = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
+            for one, other in zip(utf8_texts(batch, "one"), utf8_texts(batch, "other")):
+                one, other = _shingle_set(one, words), _shingle_set(other, words)
                 both = np.sort(np.concatenate([one, other]))
                 common = int((both[1:] == both[:-1]).sum())
                 joint.append(len(both) - common)
@@ -128,9 +120,8 @@ def _compare(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
                 [batch.column("a"), batch.column("b"), pa.array(differing, pa.int64()), pa.array(joint, pa.int64())],
                 names=["a", "b", "differing", "joint"])
 
-    kind = sets.schema["doc_id"].dataType.simpleString()
-    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("found").alias("one")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("found").alias("other")), "b")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return (pairs.join(texts("a", "one"), "a").join(texts("b", "other"), "b")
             .select("a", "b", "one", "other").mapInArrow(run, f"a {kind}, b {kind}, differing long, joint long"))
 
 

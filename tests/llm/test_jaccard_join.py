@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from coldchain.llm.jaccard_join import join_similar
+from coldchain.llm.jaccard_join import _compare, join_similar
+from coldchain.session import ensure_checkpoint_dir
 
 
 def _all_pairs(texts, words, percent):
@@ -41,3 +42,13 @@ def test_groups_equal_all_pairs_when_most_texts_share_passages(spark, words, per
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in join_similar(docs, words, percent, shares).collect()}
     assert found == _all_pairs(texts, words, percent)
+
+
+def test_pairs_are_compared_from_texts_not_from_stored_sets(spark):
+    """Sets of hashes take more room than the made-up texts they come from."""
+    ensure_checkpoint_dir(spark)
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c e"), (3, "x")], "doc_id long, text string")
+    found = _compare(spark.createDataFrame([(1, 2)], "a long, b long"), docs, 3)
+    joined = found._jdf.queryExecution().analyzed().children().apply(0)
+    assert joined.schema().simpleString() == "struct<a:bigint,b:bigint,one:string,other:string>"
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 2, 3)]
