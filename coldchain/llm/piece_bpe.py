@@ -1,13 +1,14 @@
 """SentencePiece encoding and decoding for merge-type (BPE) vocabularies.
 
-Adjacent symbols wait in an agenda ordered by the score of the piece they would
-form, the leftmost first among equals; merging one pair offers its new neighbours
-to the agenda. Every Arrow batch is compared with the sentencepiece library.
+The adjacent symbols whose piece scores best merge first, the leftmost among equals.
+Words are searched for them anew each time; in long segments, pairs wait in an agenda
+ordered that way, to which each merge offers its new neighbours. Every Arrow batch is compared with the sentencepiece library.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import re
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from coldchain.llm.texts import Memory, read_documents, utf8_texts
 
 SPACE = "▁"  # stands for a space inside pieces
 NORMAL, BYTE, BPE = 1, 6, 2  # piece types and model type in a model file
+WORD = 40  # symbols up to which a plain search for the best pair is faster than an agenda
+NEVER = -math.inf  # score of a pair that forms no piece
 
 
 @dataclass
@@ -75,6 +78,28 @@ class PieceCodec:
 
     def merge(self, segment: str) -> list[int]:
         """Ids of one segment, by merging the best-scored adjacent pair first."""
+        found = []
+        for piece in self.merged_word(segment) if len(segment) <= WORD else self.merged_by_agenda(segment):
+            if piece in self.model.ids:
+                found.append(self.model.ids[piece])
+            else:
+                found += [self.model.bytes_ids[b] for b in piece.encode()]
+        return found
+
+    def merged_word(self, segment: str) -> list[str]:
+        score, pieces = self.model.scores.get, list(segment)
+        pairs = [score(a + b, NEVER) for a, b in zip(segment, segment[1:])]
+        while pairs and (best := max(pairs)) > NEVER:
+            i = pairs.index(best)
+            pieces[i] += pieces.pop(i + 1)
+            del pairs[i]
+            if i < len(pairs):
+                pairs[i] = score(pieces[i] + pieces[i + 1], NEVER)
+            if i:
+                pairs[i - 1] = score(pieces[i - 1] + pieces[i], NEVER)
+        return pieces
+
+    def merged_by_agenda(self, segment: str) -> list[str]:
         scores, pieces = self.model.scores, list(segment)
         n = len(pieces)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
@@ -93,13 +118,7 @@ class PieceCodec:
                     heapq.heappush(agenda, (-scores[p], left, p))
             if (i := before[left]) >= 0 and (p := pieces[i] + piece) in scores:
                 heapq.heappush(agenda, (-scores[p], i, p))
-        found = []
-        for piece in filter(None, pieces):
-            if piece in self.model.ids:
-                found.append(self.model.ids[piece])
-            else:
-                found += [self.model.bytes_ids[b] for b in piece.encode()]
-        return found
+        return [p for p in pieces if p]
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text, without begin and end."""
