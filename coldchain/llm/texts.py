@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,20 +19,6 @@ def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/documents.parquet")
 
 
-class Memory(dict):
-    """Remembers ``compute(key)`` for each key, for a bounded number of keys."""
-
-    def __init__(self, compute: Callable, limit: int = MEMORY_LIMIT):
-        super().__init__()
-        self.compute, self.limit = compute, limit
-
-    def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[key] = self.compute(key)
-        return value
-
-
 def utf8_texts(batch: pa.RecordBatch, column: str) -> Iterator[bytes]:
     """The UTF-8 bytes of each text, one after another; a null text is empty."""
     for value in batch.column(column).cast(pa.large_binary()):
